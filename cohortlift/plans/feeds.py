@@ -65,8 +65,9 @@ def ingest_recharges(raw: DataFrame, clean_path: str, quarantine_path: str) -> D
 
 def current_state(clean: DataFrame) -> DataFrame:
     """The latest version of each recharge: the row with the latest ``ingested_at``,
-    ties to the alphabetically greatest status; ``versions`` counts the distinct
-    valid rows of the recharge.
+    ties to the alphabetically greatest status, and any remaining tie to the
+    greatest row by the other columns in table order (NULL lowest); ``versions``
+    counts the distinct valid rows of the recharge.
 
     One aggregation keyed by ``recharge_id``; the winner is the maximum of a
     struct led by ``(ingested_at, status)``, computed partially before the shuffle.

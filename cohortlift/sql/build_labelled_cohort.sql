@@ -7,7 +7,7 @@ WITH valid AS (
 state AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, count(*) OVER (PARTITION BY recharge_id) AS versions,
-           row_number() OVER (PARTITION BY recharge_id ORDER BY ingested_at DESC, status DESC) AS rn
+           row_number() OVER (PARTITION BY recharge_id ORDER BY ingested_at DESC, status DESC, user_id DESC NULLS LAST, recharge_ts DESC NULLS LAST, amount DESC NULLS LAST, payment_method DESC NULLS LAST, offer_code DESC NULLS LAST, balance_after DESC NULLS LAST) AS rn
     FROM valid) WHERE rn = 1
 ),
 success AS (SELECT * FROM state WHERE status = 'success'),
