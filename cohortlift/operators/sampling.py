@@ -21,7 +21,7 @@ def class_counts(df: DataFrame, label_col: str) -> dict[int, int]:
     return counts
 
 
-def test_quotas(counts: dict[int, int], test_size: float) -> dict[int, int]:
+def holdout_quotas(counts: dict[int, int], test_size: float) -> dict[int, int]:
     """Test rows per class: ``t = ceil(test_size * n)`` shared by largest remainder.
 
     Class c first gets ``floor(t * n_c / n)``; the rows still missing go one each
@@ -49,7 +49,7 @@ def stratified_split(df: DataFrame, label_col: str = "future_recharged",
     on the seed and the rows, never on partitioning.  The per-class ranking is a
     distributed sort, so a dominant class does not land in one task.
     """
-    quotas = test_quotas(class_counts(df, label_col), test_size)
+    quotas = holdout_quotas(class_counts(df, label_col), test_size)
     hashed = df.withColumn("__h", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]))
     order = [F.col("__h").asc(), *[F.col(k).asc_nulls_last() for k in keys]]
     ranked = rank_rows(hashed, order, partition_by=[label_col], rank_col="__r")
