@@ -26,6 +26,7 @@ from cohortlift.plans import cohort as cb
 from cohortlift.plans import feeds
 from cohortlift.plans import training as tr
 from cohortlift.session import new_work_path
+from cohortlift.sources.sinks import write_report
 from cohortlift.sources.tables import (
     COHORT_TRAIN_SCHEMA,
     distinct_cohort,
@@ -90,7 +91,7 @@ def merge_recharge_updates_into(spark: SparkSession, raw: DataFrame, state_root:
         if last is None:
             return feeds.current_state(feeds.clean_recharges(raw.limit(0)))
         return spark.read.parquet(last["snapshot"])
-    updates = feeds.current_state(feeds.clean_recharges(batch))
+    updates = feeds.recharge_state(batch)
     merged = updates if last is None else feeds.merge_states(spark.read.parquet(last["snapshot"]), updates)
     version = 1 if last is None else last["version"] + 1
     snapshot = f"{state_root}/snapshots/v{version:06d}-{uuid.uuid4().hex[:8]}"
@@ -106,12 +107,10 @@ def merge_recharge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_user_profiles(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """The user dimension, overwritten at ``out_path`` when given."""
-    profiles = _profiles(spark, data_dir)
-    if out_path:
-        profiles.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return profiles
+    """The user dimension, overwritten at ``out_path`` (a fresh work folder by default)."""
+    out_path = out_path or new_work_path(spark, "user_profiles")
+    _profiles(spark, data_dir).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +123,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_recharge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = feeds.current_state(feeds.clean_recharges(read_table(spark, data_dir, "recharges")))
-    return feeds.user_recharge_summary(state)
+    return feeds.user_recharge_summary(feeds.recharge_state(read_table(spark, data_dir, "recharges")))
 
 
 def daily_recharge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,10 +283,11 @@ def read_cohort_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_cohort(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    rejected = quality.validate_cohort(read_table(spark, data_dir, "cohort_train"))
-    if quarantine_path:
-        rejected.write.mode("overwrite").parquet(quarantine_path)
-    return rejected
+    """Rejected rows of the labelled export with reasons, written to the quarantine."""
+    quarantine_path = quarantine_path or new_work_path(spark, "cohort_quarantine")
+    quality.validate_cohort(read_table(spark, data_dir, "cohort_train")).write.mode("overwrite") \
+        .parquet(quarantine_path)
+    return spark.read.parquet(quarantine_path)
 
 
 def cohort_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,9 +376,13 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: ModelSettin
     return importance_of(tr.training_run_for(spark, data_dir, settings).model)
 
 
-def model_metrics(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
+def model_metrics(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings(),
+                  report_dir: str | None = None) -> DataFrame:
+    """The Model_Metrics report table, also written under ``report_dir``."""
     run = tr.training_run_for(spark, data_dir, settings)
-    return tr.model_metrics(run, tr.distinct_clean(read_table(spark, data_dir, "cohort_score")))
+    metrics = tr.model_metrics(run, tr.distinct_clean(read_table(spark, data_dir, "cohort_score"))).persist()
+    write_report({"Model_Metrics": metrics}, report_dir or new_work_path(spark, "reports"))
+    return metrics
 
 
 def train_and_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -51,6 +51,17 @@ def clean_recharges(raw: DataFrame) -> DataFrame:
     return split_recharges(raw)[0]
 
 
+def recharge_state(raw: DataFrame) -> DataFrame:
+    """Current state of every recharge straight from the raw feed.
+
+    The feed is hash-partitioned once by ``recharge_id``; removing copies, removing
+    re-spelled duplicates and picking the latest version are all keyed by a
+    superset of ``recharge_id``, so none of them shuffles again.  A recharge has a
+    handful of versions, so no key is hot.
+    """
+    return current_state(clean_recharges(raw.repartition("recharge_id")))
+
+
 def ingest_recharges(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Validate the feed, write the clean table partitioned by ``recharge_date``
     (replacing only the days present in the input) and the rejected rows with a
@@ -83,7 +94,7 @@ def current_state(clean: DataFrame) -> DataFrame:
 
 def successful_recharges(raw: DataFrame) -> DataFrame:
     """Current states whose status is success."""
-    return current_state(clean_recharges(raw)).where(F.col("status") == "success")
+    return recharge_state(raw).where(F.col("status") == "success")
 
 
 def newer_than(a: str, b: str) -> Column:

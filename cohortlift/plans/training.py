@@ -19,6 +19,7 @@ from cohortlift.operators.buckets import feature_bucket_analysis, score_bucket_s
 from cohortlift.operators.deciles import percentile_distribution
 from cohortlift.operators.metrics import classify_at_threshold, confusion_counts, roc_auc, threshold_metrics
 from cohortlift.operators.ranking import add_rank_and_decile, top_slice_size
+from cohortlift.operators.quality import require_valid, validate_cohort
 from cohortlift.operators.sampling import stratified_split
 from cohortlift.sources.sinks import write_ordered_csv, write_report
 from cohortlift.functions.scalar import round4
@@ -55,9 +56,12 @@ class TrainingRun:
 
 def prepare_training(labelled: DataFrame, cols: CohortColumns = DEFAULT_COLUMNS,
                      settings: ModelSettings = ModelSettings(), test_size: float = 0.2,
-                     seed: int = 42) -> TrainingRun:
-    """Distinct rows, stratified split with exact class counts, then the model
-    fitted on the train split only (fill values included)."""
+                     seed: int = 42, validate: bool = True) -> TrainingRun:
+    """Validate the export (training stops on any rejected row), take distinct
+    rows, split them with exact class counts and fit the model on the train
+    split only (fill values included)."""
+    if validate:
+        require_valid(validate_cohort(labelled, cols))
     rows = distinct_clean(labelled)
     roles = resolve_roles(rows.schema, cols)
     split = stratified_split(rows, cols.label, cols.keys, test_size, seed).persist()
@@ -88,11 +92,13 @@ def rank_scored(scored: DataFrame, keys: list[str]) -> DataFrame:
     return ranked.select(*keys, SCORE, "score_decile", "score_rank")
 
 
-def model_metrics(run: TrainingRun, prediction_rows: int | DataFrame, threshold: float = 0.5) -> DataFrame:
+def model_metrics(run: TrainingRun, prediction_rows: int | DataFrame, threshold: float = 0.5,
+                  test_scored: DataFrame | None = None) -> DataFrame:
     """One row: model name, row counts, exact AUC, threshold metrics and
-    confusion counts of the held-out split."""
+    confusion counts of the held-out split (scored here unless given)."""
     label = run.cols.label
-    test_scored = classify_at_threshold(run.model.score(run.test), SCORE, threshold)
+    scored = test_scored if test_scored is not None else run.model.score(run.test)
+    test_scored = classify_at_threshold(scored, SCORE, threshold)
     counts = confusion_counts(test_scored, label).persist()
     sizes = run.split.agg(F.count_if(F.col("split") == "train").cast("long").alias("train_rows"),
                           F.count_if(F.col("split") == "test").cast("long").alias("test_rows"))
@@ -110,10 +116,10 @@ def model_metrics(run: TrainingRun, prediction_rows: int | DataFrame, threshold:
 def report_tables(run: TrainingRun, predicted: DataFrame, threshold: float = 0.5) -> dict[str, DataFrame]:
     """The six report tables of a training run and its scored prediction cohort."""
     label, keys = run.cols.label, run.cols.keys
-    train_scored = run.model.score(run.train)
-    test_scored = run.model.score(run.test)
+    train_scored = run.model.score(run.train).persist()
+    test_scored = run.model.score(run.test).persist()
     return {
-        "Model_Metrics": model_metrics(run, predicted, threshold),
+        "Model_Metrics": model_metrics(run, predicted, threshold, test_scored),
         "Feature_Importance": feature_importance(run.model),
         "Percentile_Distribution": percentile_distribution(
             {"train": train_scored, "test": test_scored, "predict": predicted}, ["train", "test"],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +27,11 @@ def write_report(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet
     """Write each named report table to ``out_dir/<name>``, overwriting.
 
     Report tables are aggregates of bounded size (deciles, bands, features), so
-    each is written as one ordered file.
+    each is written as one ordered file.  The tables are independent small jobs,
+    submitted concurrently so they share the cluster instead of queueing.
     """
-    for name, table in tables.items():
+    def write_one(name: str) -> None:
+        table = tables[name]
         ordered = table.orderBy(*order_by[name]) if order_by and name in order_by else table
         writer = ordered.coalesce(1).write.mode("overwrite")
         if fmt == "csv":
@@ -35,6 +39,10 @@ def write_report(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet
         else:
             writer.format(fmt).save(f"{out_dir}/{name}")
 
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 6))) as pool:
+        for future in [pool.submit(write_one, name) for name in tables]:
+            future.result()
+
 
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the
