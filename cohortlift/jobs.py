@@ -10,7 +10,6 @@ written.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +22,10 @@ from cohortlift.ml.model import feature_importance as importance_of
 from cohortlift.ml.prep import feature_array, fit_fill_values, impute_median, impute_mode, one_hot_long
 from cohortlift.operators import approx, categories, quality, sampling, synthetic
 from cohortlift.plans import cohort as cb
-from cohortlift.plans import feeds
+from cohortlift.plans import feeds, merge
 from cohortlift.plans import training as tr
 from cohortlift.session import new_work_path
-from cohortlift.sources.sinks import write_report
+from cohortlift.sources.sinks import write_partitions, write_report
 from cohortlift.sources.tables import (
     COHORT_TRAIN_SCHEMA,
     distinct_cohort,
@@ -65,40 +64,14 @@ def ingest_recharges(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(f"{out_dir}/clean").select(*feeds.RECHARGE_COLUMNS)
 
 
-def _latest_commit(spark: SparkSession, state_root: str):
-    try:
-        return spark.read.parquet(f"{state_root}/_commits").orderBy(F.desc("version")).first()
-    except AnalysisException:
-        return None
-
-
 def merge_recharge_updates_into(spark: SparkSession, raw: DataFrame, state_root: str,
                                 until: dt.datetime | None = None) -> DataFrame:
-    """Merge the feed rows ingested after the stored high-water mark (and up to
-    ``until``) into the current-state table under ``state_root``.
-
-    Each run writes a new snapshot and then appends a commit row holding the
-    snapshot path and the new high-water mark; a run that stops before its
-    commit leaves the previous state in force, so a restart neither loses nor
-    applies twice.  Returns the current state.
-    """
-    last = _latest_commit(spark, state_root)
-    batch = raw if last is None else raw.where(F.col("ingested_at") > F.lit(last["high_water_mark"]))
-    if until is not None:
-        batch = batch.where(F.col("ingested_at") <= F.lit(until))
-    mark = batch.agg(F.max("ingested_at")).first()[0]
-    if mark is None:
-        if last is None:
-            return feeds.current_state(feeds.clean_recharges(raw.limit(0)))
-        return spark.read.parquet(last["snapshot"])
-    updates = feeds.recharge_state(batch)
-    merged = updates if last is None else feeds.merge_states(spark.read.parquet(last["snapshot"]), updates)
-    version = 1 if last is None else last["version"] + 1
-    snapshot = f"{state_root}/snapshots/v{version:06d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(snapshot)
-    (spark.createDataFrame([(version, mark, snapshot)], "version long, high_water_mark timestamp_ntz, snapshot string")
-     .write.mode("append").parquet(f"{state_root}/_commits"))
-    return spark.read.parquet(snapshot)
+    """Upsert the feed rows ingested since the last run into the current-state
+    table under ``state_root`` (see :mod:`cohortlift.plans.merge`)."""
+    state = merge.merge_into(spark, raw, state_root, until)
+    if state is None:
+        return spark.createDataFrame([], feeds.recharge_state(raw.limit(0)).schema)
+    return state
 
 
 def merge_recharge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,9 +181,8 @@ def build_labelled_cohort_into(spark: SparkSession, data_dir: str, out_path: str
         built = _build(spark, data_dir, min(todo), max(todo), label_days)
         built = built.where(F.col("cohort_recharge_date").isin(todo)).checkpoint(eager=True)
         for day in todo:
-            (built.where(F.col("cohort_recharge_date") == F.lit(day)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("cohort_recharge_date")
-             .parquet(out_path))
+            write_partitions(built.where(F.col("cohort_recharge_date") == F.lit(day)), out_path,
+                             "cohort_recharge_date", "user_id")
     cohort = (spark.read.schema(COHORT_TRAIN_SCHEMA).parquet(out_path)
               .where((F.col("cohort_recharge_date") >= F.lit(first_day)) & (F.col("cohort_recharge_date") <= F.lit(last_day)))
               .select(*COHORT_TRAIN_SCHEMA.fieldNames()))

@@ -86,7 +86,7 @@ def cohort_column_quality(df: DataFrame) -> DataFrame:
     fields = df.schema.fields
     counts = df.agg(F.count(F.lit(1)).alias("rows"),
                     *[F.count_if(_missing(f)).alias(f"m{i}") for i, f in enumerate(fields)])
-    repeated = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
     pairs = F.array(*[F.struct(F.lit(i + 1).alias("position"),
                                F.when(~_missing(f), _as_text(f)).alias("value"))
                       for i, f in enumerate(fields)])
@@ -94,8 +94,8 @@ def cohort_column_quality(df: DataFrame) -> DataFrame:
                        .groupBy("position").agg(F.count_distinct("value").alias("distinct_values")))
     names = F.array(*[F.lit(f.name) for f in fields])
     missing = F.array(*[F.col(f"m{i}") for i in range(len(fields))])
-    long_counts = counts.crossJoin(repeated).select(
-        "rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
+    long_counts = counts.select(
+        "rows", (F.col("rows") - distinct_rows).alias("repeated_rows"),
         F.posexplode(F.arrays_zip(names.alias("n"), missing.alias("m"))).alias("pos", "z"))
     return (long_counts.select((F.col("pos") + 1).cast("int").alias("position"),
                                F.col("z.n").alias("column_name"), "rows",

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlift.functions.scalar import floor_seconds, micros_between, norm_text, safe_ratio
+from cohortlift.sources.sinks import write_partitions
 
 STATUSES = ("success", "failed", "pending", "reversed")
 RECHARGE_COLUMNS = ["recharge_id", "user_id", "recharge_ts", "recharge_date", "amount", "status",
@@ -68,8 +69,7 @@ def ingest_recharges(raw: DataFrame, clean_path: str, quarantine_path: str) -> D
     reason to the quarantine table.  Rerunning on the same input gives the same
     tables.  Returns the clean rows."""
     clean, rejected = split_recharges(raw)
-    (clean.repartition("recharge_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("recharge_date").parquet(clean_path))
+    write_partitions(clean, clean_path, "recharge_date", "recharge_id")
     rejected.write.mode("overwrite").parquet(quarantine_path)
     return clean
 

@@ -103,14 +103,18 @@ def model_metrics(run: TrainingRun, prediction_rows: int | DataFrame, threshold:
     sizes = run.split.agg(F.count_if(F.col("split") == "train").cast("long").alias("train_rows"),
                           F.count_if(F.col("split") == "test").cast("long").alias("test_rows"))
     if isinstance(prediction_rows, DataFrame):
-        pred = prediction_rows.agg(F.count(F.lit(1)).cast("long").alias("prediction_rows"))
+        predicted = prediction_rows.agg(F.count(F.lit(1)).cast("long")).scalar()
     else:
-        pred = run.split.sparkSession.createDataFrame([(int(prediction_rows),)], "prediction_rows long")
-    auc = roc_auc(test_scored, SCORE, label).select(round4(F.col("auc_roc")).alias("auc_roc"))
-    one_row = (sizes.crossJoin(pred).crossJoin(auc).crossJoin(threshold_metrics(counts)).crossJoin(counts))
-    return one_row.select(F.lit(MODEL_NAME).alias("model"), "train_rows", "test_rows", "prediction_rows",
-                          "auc_roc", "accuracy_at_0_50", "precision_at_0_50", "recall_at_0_50", "f1_at_0_50",
-                          "true_positives", "false_positives", "true_negatives", "false_negatives")
+        predicted = F.lit(int(prediction_rows)).cast("long")
+    auc = roc_auc(test_scored, SCORE, label).select(round4(F.col("auc_roc"))).scalar()
+    rates = threshold_metrics(counts)
+    return counts.select(
+        F.lit(MODEL_NAME).alias("model"),
+        sizes.select("train_rows").scalar().alias("train_rows"),
+        sizes.select("test_rows").scalar().alias("test_rows"),
+        predicted.alias("prediction_rows"), auc.alias("auc_roc"),
+        *[rates.select(c).scalar().alias(c) for c in rates.columns],
+        "true_positives", "false_positives", "true_negatives", "false_negatives")
 
 
 def report_tables(run: TrainingRun, predicted: DataFrame, threshold: float = 0.5) -> dict[str, DataFrame]:

@@ -44,11 +44,21 @@ def write_report(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet
             future.result()
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``df`` partitioned by ``partition_col``, replacing only the
-    partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.repartition(F.col(partition_col))
-       .write.mode("overwrite")
+def spread_by_day(df: DataFrame, day_col: str, *keys: str) -> DataFrame:
+    """Range-partition on ``(day, keys)`` before a day-partitioned write.
+
+    Each task then writes few day folders, and a very large day is split over
+    several tasks instead of landing whole in one (as hashing on the day would).
+    """
+    return df.repartitionByRange(F.col(day_col), *[F.col(k) for k in keys])
+
+
+def write_partitions(df: DataFrame, path: str, partition_col: str, *keys: str,
+                     mode: str = "overwrite") -> None:
+    """Write ``df`` partitioned by ``partition_col``; with ``overwrite`` only the
+    partitions present in ``df`` are replaced (dynamic partition overwrite)."""
+    (spread_by_day(df, partition_col, *keys)
+       .write.mode(mode)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
        .parquet(path))
