@@ -82,3 +82,10 @@ def check_scoring_columns(df: DataFrame, features: list[str] | tuple[str, ...])
     missing = [f for f in features if f not in df.columns]
     if missing:
         raise ValueError(f"cohort to score lacks model features: {missing}")
+
+
+def select_output(df: DataFrame, cols: CohortColumns = DEFAULT_COLUMNS,
+                  score_col: str = "propensity_score") -> DataFrame:
+    """The identity columns the table has (id, then date) and the score; every
+    feature and helper column is dropped."""
+    return df.select(*[c for c in cols.keys if c in df.columns], score_col)

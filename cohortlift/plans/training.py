@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.columns import DEFAULT_COLUMNS, CohortColumns, FeatureRoles, resolve_roles
+from cohortlift.columns import DEFAULT_COLUMNS, CohortColumns, FeatureRoles, resolve_roles, select_output
 from cohortlift.ml.model import MODEL_NAME, CohortModel, ModelSettings, feature_importance, fit_model
 from cohortlift.operators.buckets import feature_bucket_analysis, score_bucket_summary
 from cohortlift.operators.deciles import percentile_distribution
@@ -23,7 +23,7 @@ from cohortlift.operators.quality import require_valid, validate_cohort
 from cohortlift.operators.sampling import stratified_split
 from cohortlift.sources.sinks import write_ordered_csv, write_report
 from cohortlift.functions.scalar import round4
-from cohortlift.sources.tables import MISSING_TOKENS, clean_cohort, read_table
+from cohortlift.sources.tables import clean_cohort, read_table
 
 SCORE = "propensity_score"
 REPORT_NAMES = ("Model_Metrics", "Feature_Importance", "Percentile_Distribution", "Test_Score_Buckets",
@@ -31,8 +31,9 @@ REPORT_NAMES = ("Model_Metrics", "Feature_Importance", "Percentile_Distribution"
 
 
 def distinct_clean(df: DataFrame) -> DataFrame:
-    """Exact repeats once, then missing-value tokens and NaN as NULL."""
-    return clean_cohort(df.distinct(), MISSING_TOKENS)
+    """Exact repeats once, then empty strings and NaN as NULL (as the model's own
+    preprocessing treats them when scoring)."""
+    return clean_cohort(df.distinct(), ("",))
 
 
 @dataclass
@@ -172,8 +173,8 @@ def score_cohort(spark: SparkSession, model_path: str, cohort: DataFrame, out_pa
     Without key columns only the score and decile are returned."""
     model = CohortModel.load(spark, model_path)
     rows = distinct_clean(cohort)
-    keys = [k for k in cols.keys if k in rows.columns]
-    scored = model.score(rows)
+    scored = select_output(model.score(rows), cols, SCORE)
+    keys = [k for k in cols.keys if k in scored.columns]
     if keys:
         ranked = rank_scored(scored, keys)
     else:
