@@ -24,7 +24,7 @@ from cohortlift.operators import approx, categories, quality, sampling, syntheti
 from cohortlift.plans import cohort as cb
 from cohortlift.plans import feeds, merge
 from cohortlift.plans import training as tr
-from cohortlift.session import new_work_path
+from cohortlift.session import is_directory, new_work_path
 from cohortlift.sources.sinks import write_partitions, write_report
 from cohortlift.sources.tables import (
     COHORT_TRAIN_SCHEMA,
@@ -210,6 +210,15 @@ def build_prediction_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- streams
 
+def _stream_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str | None]:
+    """Folder and file-name filter to stream one table from: the table's own
+    folder when it is a folder of part files, else its single file in ``data_dir``."""
+    path = table_path(data_dir, table)
+    if is_directory(spark, path):
+        return path, None
+    return data_dir, f"{table}.parquet"
+
+
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str, str]:
     root = new_work_path(spark, name)
     return f"{root}/out", f"{root}/landing", f"{root}/checkpoint"
@@ -217,30 +226,31 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str, str]:
 
 def ingest_app_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, _, ckpt = _stream_dirs(spark, "app_events_stream")
-    q = streams.run_event_ingest(spark, data_dir, out, ckpt, file_glob="app_events.parquet")
+    source, glob = _stream_source(spark, data_dir, "app_events")
+    q = streams.run_event_ingest(spark, source, out, ckpt, file_glob=glob)
     q.awaitTermination()
     return streams.read_event_table(spark, out)
 
 
 def stream_user_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out, landing, ckpt = _stream_dirs(spark, "user_event_counts")
-    streams.run_user_event_counts(spark, data_dir, out, landing, ckpt, file_glob="app_events.parquet") \
-        .awaitTermination()
+    source, glob = _stream_source(spark, data_dir, "app_events")
+    streams.run_user_event_counts(spark, source, out, landing, ckpt, file_glob=glob).awaitTermination()
     return spark.read.parquet(out).select("user_id", "event_date", "events", "sessions", "app_launches",
                                           "notification_clicks")
 
 
 def stream_hourly_recharge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     out, landing, ckpt = _stream_dirs(spark, "hourly_recharge_totals")
-    streams.run_hourly_recharge_totals(spark, data_dir, out, landing, ckpt, file_glob="recharges.parquet") \
-        .awaitTermination()
+    source, glob = _stream_source(spark, data_dir, "recharges")
+    streams.run_hourly_recharge_totals(spark, source, out, landing, ckpt, file_glob=glob).awaitTermination()
     return spark.read.parquet(out).select("window_start", "window_end", "recharges", "users", "amount")
 
 
 def stream_daily_cohort_members(spark: SparkSession, data_dir: str) -> DataFrame:
     out, landing, ckpt = _stream_dirs(spark, "daily_cohort_members")
-    streams.run_daily_cohort_members(spark, data_dir, out, landing, ckpt, file_glob="recharges.parquet") \
-        .awaitTermination()
+    source, glob = _stream_source(spark, data_dir, "recharges")
+    streams.run_daily_cohort_members(spark, source, out, landing, ckpt, file_glob=glob).awaitTermination()
     return spark.read.parquet(out).select("cohort_date", "user_id", "first_recharge_ts", "recharges", "amount")
 
 
