@@ -50,6 +50,7 @@ class ModelSettings:
     seed: int = 42
     checkpoint_interval: int = 10
     cache_node_ids: bool = False
+    exact_medians: bool = True
 
 
 def _sql_string(value: str) -> str:
@@ -134,7 +135,7 @@ class CohortModel:
 def fit_model(train: DataFrame, roles: FeatureRoles, cols: CohortColumns = DEFAULT_COLUMNS,
               settings: ModelSettings = ModelSettings()) -> CohortModel:
     """Fit fill values, encoder and the boosted trees on the training rows only."""
-    fills = fit_fill_values(train, roles)
+    fills = fit_fill_values(train, roles, settings.exact_medians)
     statement, slots = fill_statement(fills)
     gbt = GBTClassifier(
         featuresCol=_FEATURES, labelCol=cols.label, weightCol=_WEIGHT,

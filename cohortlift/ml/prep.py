@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortlift.columns import FeatureRoles
 from cohortlift.functions.scalar import blank_to_null, nan_to_null
+from cohortlift.operators.approx import approx_median_fill
 from cohortlift.operators.ranking import rank_rows
 
 
@@ -98,9 +99,17 @@ def filled_category(col: str, mode: str | None) -> Column:
     return F.coalesce(c, F.lit(mode)) if mode is not None else c
 
 
-def fit_fill_values(train: DataFrame, roles: FeatureRoles) -> FillValues:
-    """Fit medians, modes and vocabularies on the training rows."""
-    medians = {r["feature"]: r["fill_value"] for r in impute_median(train, roles.numeric).collect()}
+def fit_fill_values(train: DataFrame, roles: FeatureRoles, exact_medians: bool = True) -> FillValues:
+    """Fit medians, modes and vocabularies on the training rows.
+
+    ``exact_medians=False`` uses the approximate median (a bounded sketch per
+    column, rank error about 1e-4), for very large training cohorts.
+    """
+    if exact_medians:
+        median_rows = impute_median(train, roles.numeric)
+    else:
+        median_rows = approx_median_fill(train, roles.numeric)
+    medians = {r["feature"]: r["fill_value"] for r in median_rows.collect()}
     numeric = {f: float(medians[f]) for f in roles.numeric if medians.get(f) is not None}
     modes = {r["feature"]: r["fill_value"] for r in impute_mode(train, roles.categorical).collect()}
     vocab: dict[str, list[str]] = {f: [] for f in roles.categorical}
