@@ -6,7 +6,8 @@ numbers its output instead:
 
 1. range-partition the rows on the full sort key (score, then the row key, so
    even one huge tie group spreads over many partitions) and sort each partition;
-2. number rows inside each partition and pin that layout with a reliable
+2. number rows inside each partition (adaptive execution may first merge
+   neighbouring ranges, which keeps them in order) and pin that layout with a reliable
    checkpoint (range bounds are sampled, so two evaluations could cut the rows
    differently);
 3. count rows per partition (at most one row per partition and group), turn the
@@ -20,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlift.session import shared_dir, shuffle_partitions
+from cohortlift.session import shared_dir
 
 _PID = "__rank_pid"
 _SEQ = "__rank_seq"
@@ -46,9 +47,13 @@ def rank_rows(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[
     """
     spark = df.sparkSession
     shared_dir(spark)
-    parts = num_partitions or shuffle_partitions(spark)
     sort_key = [*(F.col(c).asc_nulls_last() for c in partition_by), *order_by]
-    staged = (df.repartitionByRange(parts, *sort_key)
+    # Without an explicit count, adaptive execution merges neighbouring ranges up
+    # to its advisory partition size, so small inputs do not fan out into
+    # hundreds of near-empty partitions; merging keeps the ranges in order.
+    ranged = (df.repartitionByRange(num_partitions, *sort_key) if num_partitions
+              else df.repartitionByRange(*sort_key))
+    staged = (ranged
                 .sortWithinPartitions(*sort_key)
                 .withColumn(_PID, F.spark_partition_id())
                 .withColumn(_SEQ, F.monotonically_increasing_id())

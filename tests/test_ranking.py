@@ -73,3 +73,19 @@ def test_top_slice_is_not_decile_one(spark):
     decile_one = score_deciles(df).where("score_decile = 1").count()
     assert decile_one == 7
     assert top_percent(df, 10).count() == 6
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_offsets_across_many_range_partitions(spark, parts):
+    rows = [(i, float((i * 31) % 17), i % 4) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k long, s double, g long")
+    flat = {r.k: r.r for r in rank_rows(df, [F.col("s").desc(), F.col("k").asc()], rank_col="r",
+                                        num_partitions=parts).collect()}
+    brute = sorted(rows, key=lambda x: (-x[1], x[0]))
+    assert all(flat[x[0]] == i + 1 for i, x in enumerate(brute))
+    grouped = rank_rows(df, [F.col("s").asc(), F.col("k").asc()], ["g"], rank_col="r", count_col="n",
+                        num_partitions=parts).collect()
+    for g in range(4):
+        members = sorted((x for x in rows if x[2] == g), key=lambda x: (x[1], x[0]))
+        got = {r.k: (r.r, r.n) for r in grouped if r.g == g}
+        assert all(got[x[0]] == (i + 1, 500) for i, x in enumerate(members))
