@@ -20,7 +20,7 @@ from cohortlift.columns import resolve_roles
 from cohortlift.ml.model import CohortModel, ModelSettings, split_counts
 from cohortlift.ml.model import feature_importance as importance_of
 from cohortlift.ml.prep import feature_array, fit_fill_values, impute_median, impute_mode, one_hot_long
-from cohortlift.operators import approx, categories, quality, sampling, synthetic
+from cohortlift.operators import approx, categories, drift, quality, sampling, synthetic
 from cohortlift.plans import cohort as cb
 from cohortlift.plans import feeds, merge
 from cohortlift.plans import training as tr
@@ -330,6 +330,14 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_cohort(spark, data_dir, "cohort_score").select(*KEYS, feature_array(fills).alias("features"))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of every model feature between the labelled cohort and the cohort to score."""
+    rows = _train_rows(spark, data_dir)
+    roles = resolve_roles(rows.schema)
+    return drift.feature_drift(rows, distinct_cohort(spark, data_dir, "cohort_score"),
+                               roles.numeric, roles.categorical)
+
+
 def generate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = distinct_cohort(spark, data_dir, "cohort_score")
     return synthetic.generate_labels(rows).select(*KEYS, "p", "future_recharged")
