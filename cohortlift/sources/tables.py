@@ -150,6 +150,37 @@ def clean_cohort(df: DataFrame, tokens: tuple[str, ...] = ("",)) -> DataFrame:
     return df.select(*out)
 
 
+_CANDIDATES = [("bigint", T.LongType()), ("double", T.DoubleType()), ("boolean", T.BooleanType()),
+               ("date", T.DateType()), ("timestamp_ntz", T.TimestampNTZType())]
+
+
+def infer_text_schema(text: DataFrame) -> T.StructType:
+    """Types for all-string columns whose missing values are already NULL.
+
+    One aggregation counts, per column and candidate type, the values that do
+    not cast; a column takes the first type every value casts to (integer,
+    floating, boolean, date, timestamp), else it stays a string.  An all-NULL
+    column stays a string.
+    """
+    checks = []
+    for i, c in enumerate(text.columns):
+        col = F.col(c)
+        checks.append(F.count(col).alias(f"n{i}"))
+        for j, (name, _) in enumerate(_CANDIDATES):
+            checks.append(F.count_if(col.isNotNull() & col.try_cast(name).isNull()).alias(f"bad{i}_{j}"))
+    row = text.agg(*checks).first()
+    fields = []
+    for i, c in enumerate(text.columns):
+        chosen: T.DataType = T.StringType()
+        if row[f"n{i}"]:
+            for j, (_, dtype) in enumerate(_CANDIDATES):
+                if row[f"bad{i}_{j}"] == 0:
+                    chosen = dtype
+                    break
+        fields.append(T.StructField(c, chosen))
+    return T.StructType(fields)
+
+
 def read_cohort(spark: SparkSession, path: str, fmt: str = "parquet",
                 schema: T.StructType | None = None,
                 tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
@@ -157,17 +188,16 @@ def read_cohort(spark: SparkSession, path: str, fmt: str = "parquet",
 
     Repeats are removed on the raw rows, so the row count equals the number of
     distinct input rows.  CSV input is read as text and cast to ``schema`` after
-    the tokens are nulled, so a stray ``NA`` cannot turn a numeric column into text.
+    the tokens are nulled, so a stray ``NA`` cannot turn a numeric column into
+    text; without a schema the types are inferred from the nulled text.
     """
     if fmt == "csv":
-        if schema is None:
-            raise ValueError("reading a CSV cohort needs an explicit schema")
-        text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-        raw = (spark.read.schema(text_schema)
-               .option("header", True).option("escape", '"')
-               .option("nullValue", None).option("emptyValue", "")
-               .csv(path))
+        reader = spark.read.option("header", True).option("escape", '"').option("emptyValue", "")
+        if schema is not None:
+            reader = reader.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
+        raw = reader.option("inferSchema", False).csv(path)
         nulled = clean_cohort(raw.distinct(), tokens)
+        schema = schema or infer_text_schema(nulled)
         return clean_cohort(nulled.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                                             for f in schema.fields]), ())
     reader = spark.read if schema is None else spark.read.schema(schema)

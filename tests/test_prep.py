@@ -85,3 +85,14 @@ def test_read_cohort_csv_nulls_tokens_and_keeps_numbers(spark, tmp_path):
     schema = "user_id long, amount double, country string"
     rows = read_cohort(spark, str(path), fmt="csv", schema=_parse_datatype_string(schema)).orderBy("user_id").collect()
     assert [(r.user_id, r.amount, r.country) for r in rows] == [(1, 1.5, "India"), (2, None, None), (3, 2.0, None)]
+
+
+def test_read_cohort_csv_infers_types_after_nulling_tokens(spark, tmp_path):
+    path = tmp_path / "infer.csv"
+    path.write_text("user_id,cohort_recharge_date,amount,flag,country\n"
+                    "1,2026-01-05,1.5,true,India\n2,2026-01-06,NA,false,NA\n3,null,7,,UAE\n")
+    df = read_cohort(spark, str(path), fmt="csv")
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "date", "double", "boolean", "string"]
+    rows = sorted(df.collect(), key=lambda r: r.user_id)
+    assert [(r.amount, r.flag, r.country) for r in rows] == [(1.5, True, "India"), (None, False, None),
+                                                             (7.0, None, "UAE")]
