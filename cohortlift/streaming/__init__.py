@@ -1,0 +1,2 @@
+"""Structured Streaming jobs over the event and top-up feeds, with idempotent
+micro-batch writes."""
