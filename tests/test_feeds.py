@@ -63,3 +63,25 @@ def test_column_quality_counts_missing_and_repeats(spark):
     got = {r.column_name: (r.rows, r.missing, r.distinct_values, r.repeated_rows)
            for r in cohort_column_quality(df).collect()}
     assert got == {"k": (5, 0, 4, 1), "c": (5, 3, 1, 1), "x": (5, 2, 2, 1)}
+
+
+def test_ingest_rerun_gives_the_same_table(spark, sf001, tmp_path):
+    raw = read_table(spark, sf001, "recharges")
+    for _ in range(2):
+        feeds.ingest_recharges(raw, str(tmp_path / "clean"), str(tmp_path / "q"))
+    table = spark.read.parquet(str(tmp_path / "clean"))
+    assert table.count() == feeds.clean_recharges(raw).count()
+    assert table.select("recharge_date").distinct().count() == raw.select(F.to_date("recharge_ts")).distinct().count()
+
+
+def test_merge_ignores_a_run_stopped_before_its_commit(spark, sf001):
+    raw = read_table(spark, sf001, "recharges")
+    cut = raw.select(F.percentile_approx("ingested_at", 0.5)).first()[0]
+    root = new_work_path(spark, "merge_stopped")
+    jobs.merge_recharge_updates_into(spark, raw, root, until=cut)
+    # Made-up leftovers of a run that wrote its day folders but stopped before committing.
+    feeds.recharge_state(raw).limit(50).write.partitionBy("recharge_date").parquet(
+        f"{root}/data/commit=000002-stopped0")
+    resumed = jobs.merge_recharge_updates_into(spark, raw, root)
+    at_once = jobs.merge_recharge_updates_into(spark, raw, new_work_path(spark, "merge_once_b"))
+    assert rows_of(resumed, ["recharge_id"]) == rows_of(at_once, ["recharge_id"])
