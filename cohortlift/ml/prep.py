@@ -135,7 +135,9 @@ def one_hot_long(df: DataFrame, fills: FillValues, keys: Sequence[str]) -> DataF
     pairs = F.array(*[F.struct(F.lit(f).alias("feature"), filled_category(f, fills.categorical[f]).alias("value"))
                       for f in feats])
     long_df = df.select(*keys, F.inline(pairs))
-    return (long_df.join(vocab, "feature")
+    # The vocabulary is already held on the driver; a shuffle join on a handful
+    # of feature names would put all rows in a handful of tasks.
+    return (long_df.join(F.broadcast(vocab), "feature")
             .select(*keys, "feature", F.concat_ws("_", F.col("feature"), F.col("vocab_value")).alias("encoded"),
                     F.coalesce((F.col("value") == F.col("vocab_value")).cast("int"), F.lit(0)).alias("indicator")))
 
