@@ -183,3 +183,13 @@ def feature_importance(model: CohortModel) -> DataFrame:
     df = spark.createDataFrame(rows, "feature string, importance long")
     return (df.withColumn("importance_pct", round4(F.col("importance") / F.lit(float(total)) * F.lit(100.0)))
             .orderBy(F.col("importance_pct").desc(), F.col("feature")))
+
+
+def save_model(model: CohortModel, path: str) -> None:
+    """Store fill values, vocabularies, feature order and trees in one folder."""
+    model.save(path)
+
+
+def load_model(spark: SparkSession, path: str) -> CohortModel:
+    """Reload a model saved by :func:`save_model`; it scores exactly as before."""
+    return CohortModel.load(spark, path)

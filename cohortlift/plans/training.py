@@ -14,14 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.columns import DEFAULT_COLUMNS, CohortColumns, FeatureRoles, resolve_roles, select_output
-from cohortlift.ml.model import MODEL_NAME, CohortModel, ModelSettings, feature_importance, fit_model
-from cohortlift.operators.buckets import feature_bucket_analysis, score_bucket_summary
+from cohortlift.ml.model import (
+    MODEL_NAME,
+    CohortModel,
+    ModelSettings,
+    feature_importance,
+    fit_model,
+    load_model,
+    save_model,
+)
+from cohortlift.operators.buckets import feature_bucket_analysis, score_bucket_outcomes, score_bucket_summary
 from cohortlift.operators.deciles import percentile_distribution
 from cohortlift.operators.metrics import classify_at_threshold, confusion_counts, roc_auc, threshold_metrics
 from cohortlift.operators.ranking import add_rank_and_decile, top_slice_size
 from cohortlift.operators.quality import require_valid, validate_cohort
 from cohortlift.operators.sampling import stratified_split
-from cohortlift.sources.sinks import write_ordered_csv, write_report
+from cohortlift.sources.sinks import write_ordered_csv, write_report, write_scores
 from cohortlift.functions.scalar import round4
 from cohortlift.sources.tables import clean_cohort, read_table
 
@@ -129,7 +137,7 @@ def report_tables(run: TrainingRun, predicted: DataFrame, threshold: float = 0.5
         "Percentile_Distribution": percentile_distribution(
             {"train": train_scored, "test": test_scored, "predict": predicted}, ["train", "test"],
             label, SCORE, keys),
-        "Test_Score_Buckets": score_bucket_summary(test_scored, SCORE, label),
+        "Test_Score_Buckets": score_bucket_outcomes(test_scored, label, SCORE),
         "Predict_Score_Buckets": score_bucket_summary(predicted, SCORE),
         "Feature_Level_Buckets": feature_bucket_analysis(
             test_scored, run.roles.numeric, run.roles.categorical, run.roles.features, SCORE),
@@ -151,11 +159,9 @@ def train_and_report(labelled: DataFrame, to_score: DataFrame, out_dir: str,
     keys = cols.keys
     predicted = run.model.score(distinct_clean(to_score)).select(*keys, SCORE).persist()
     ranked = rank_scored(predicted, keys).persist()
-    run.model.save(f"{out_dir}/model")
-    write_ordered_csv(ranked, f"{out_dir}/all_predicted_users", ["score_rank"], drop=["score_rank"])
-    pct = int(top_pct) if float(top_pct).is_integer() else top_pct
-    top = top_slice(ranked, top_pct)
-    write_ordered_csv(top, f"{out_dir}/top_{pct}pct_users", ["score_rank"], drop=["score_rank"])
+    save_model(run.model, f"{out_dir}/model")
+    write_scores(ranked, out_dir)
+    write_scores(ranked, out_dir, top_pct)
     write_report(report_tables(run, predicted, threshold), f"{out_dir}/reports")
     return ranked.select(*keys, SCORE, "score_decile")
 
@@ -171,7 +177,7 @@ def score_cohort(spark: SparkSession, model_path: str, cohort: DataFrame, out_pa
     """Reload a saved model and rank ``cohort`` best first with deciles relative
     to this cohort.  Missing features are an error; extra columns are ignored.
     Without key columns only the score and decile are returned."""
-    model = CohortModel.load(spark, model_path)
+    model = load_model(spark, model_path)
     rows = distinct_clean(cohort)
     scored = select_output(model.score(rows), cols, SCORE)
     keys = [k for k in cols.keys if k in scored.columns]

@@ -22,6 +22,27 @@ def write_ordered_csv(df: DataFrame, path: str, order_by: list[Column | str],
     ordered.write.mode("overwrite").option("header", True).csv(path)
 
 
+def write_scores(ranked: DataFrame, out_dir: str, top_pct: float | None = None,
+                 rank_col: str = "score_rank") -> str:
+    """Write a ranked cohort as CSV with a header, best first, overwriting.
+
+    Without ``top_pct`` every row goes to ``all_predicted_users``; with it only
+    the first ``max(1, floor(n * top_pct / 100))`` ranks go to
+    ``top_<pct>pct_users``.  Returns the folder written.
+    """
+    rows = ranked
+    name = "all_predicted_users"
+    if top_pct is not None:
+        n = ranked.agg(F.count(F.lit(1))).scalar()
+        cut = F.greatest(F.lit(1), F.floor(n * F.lit(float(top_pct)) / F.lit(100.0)))
+        rows = ranked.where(F.col(rank_col) <= cut)
+        pct = int(top_pct) if float(top_pct).is_integer() else top_pct
+        name = f"top_{pct}pct_users"
+    path = f"{out_dir}/{name}"
+    write_ordered_csv(rows, path, [rank_col], drop=[rank_col])
+    return path
+
+
 def write_report(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet",
                  order_by: dict[str, list[str]] | None = None) -> None:
     """Write each named report table to ``out_dir/<name>``, overwriting.
