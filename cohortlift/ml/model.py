@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.functions.scalar import round4
+from cohortlift.session import active_session
 from cohortlift.columns import DEFAULT_COLUMNS, CohortColumns, FeatureRoles, check_scoring_columns
 from cohortlift.ml.prep import FillValues, fit_fill_values
 from cohortlift.operators.sampling import balanced_weights
@@ -112,7 +113,7 @@ class CohortModel:
 
     def save(self, path: str) -> None:
         """Write the pipeline and its feature roles into one folder, overwriting."""
-        spark = SparkSession.getActiveSession()
+        spark = active_session()
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
         rows = ([(i, f, "numeric" if f in self.numeric else "categorical", self.fills.get(f))
                  for i, f in enumerate(self.features)]
@@ -176,7 +177,7 @@ def feature_importance(model: CohortModel) -> DataFrame:
 
     ``importance_pct = importance / max(total, 1) * 100`` rounded to 4 places.
     """
-    spark = SparkSession.getActiveSession()
+    spark = active_session()
     counts = split_counts(model)
     rows = [(name, int(counts.get(i, 0))) for i, name in enumerate(model.slots)]
     total = max(sum(c for _, c in rows), 1)

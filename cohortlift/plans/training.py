@@ -8,6 +8,7 @@ the distributed ranking of :mod:`cohortlift.operators.ranking`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,24 +127,31 @@ def model_metrics(run: TrainingRun, prediction_rows: int | DataFrame, threshold:
         "true_positives", "false_positives", "true_negatives", "false_negatives")
 
 
-def report_tables(run: TrainingRun, predicted: DataFrame, threshold: float = 0.5) -> dict[str, DataFrame]:
-    """The six report tables of a training run and its scored prediction cohort."""
+def report_builders(run: TrainingRun, predicted: DataFrame,
+                    threshold: float = 0.5) -> dict[str, Callable[[], DataFrame]]:
+    """Builders of the six report tables of a training run and its scored
+    prediction cohort; the train and test splits are scored once and shared."""
     label, keys = run.cols.label, run.cols.keys
     train_scored = run.model.score(run.train).persist()
     test_scored = run.model.score(run.test).persist()
     return {
-        "Model_Metrics": model_metrics(run, predicted, threshold, test_scored),
-        "Feature_Importance": feature_importance(run.model),
-        "Percentile_Distribution": percentile_distribution(
+        "Model_Metrics": lambda: model_metrics(run, predicted, threshold, test_scored),
+        "Feature_Importance": lambda: feature_importance(run.model),
+        "Percentile_Distribution": lambda: percentile_distribution(
             {"train": train_scored, "test": test_scored, "predict": predicted}, ["train", "test"],
             label, SCORE, keys),
-        "Test_Score_Buckets": score_bucket_outcomes(test_scored, label, SCORE),
-        "Predict_Score_Buckets": score_bucket_summary(predicted, SCORE),
-        "Feature_Level_Buckets": feature_bucket_analysis(
+        "Test_Score_Buckets": lambda: score_bucket_outcomes(test_scored, label, SCORE),
+        "Predict_Score_Buckets": lambda: score_bucket_summary(predicted, SCORE),
+        "Feature_Level_Buckets": lambda: feature_bucket_analysis(
             test_scored, run.roles.numeric, run.roles.categorical, run.roles.features, SCORE),
     }
 
 
+def report_tables(run: TrainingRun, predicted: DataFrame, threshold: float = 0.5) -> dict[str, DataFrame]:
+    """The six report tables of a training run and its scored prediction cohort."""
+    return {name: build() for name, build in report_builders(run, predicted, threshold).items()}
+
+
 def train_and_report(labelled: DataFrame, to_score: DataFrame, out_dir: str,
                      settings: ModelSettings = ModelSettings(), top_pct: float = 10,
                      threshold: float = 0.5, test_size: float = 0.2, seed: int = 42,
@@ -162,7 +170,7 @@ def train_and_report(labelled: DataFrame, to_score: DataFrame, out_dir: str,
     save_model(run.model, f"{out_dir}/model")
     write_scores(ranked, out_dir)
     write_scores(ranked, out_dir, top_pct)
-    write_report(report_tables(run, predicted, threshold), f"{out_dir}/reports")
+    write_report(report_builders(run, predicted, threshold), f"{out_dir}/reports")
     return ranked.select(*keys, SCORE, "score_decile")
 
 

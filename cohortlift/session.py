@@ -34,6 +34,12 @@ def build_session(master: str | None = None, app_name: str = "cohortlift",
     return spark
 
 
+def active_session() -> SparkSession:
+    """The current session; also from worker threads, where the active session
+    (a thread-local) is unset."""
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share for checkpoints and job state.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
@@ -43,16 +44,20 @@ def write_scores(ranked: DataFrame, out_dir: str, top_pct: float | None = None,
     return path
 
 
-def write_report(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet",
+def write_report(tables: dict[str, DataFrame | Callable[[], DataFrame]], out_dir: str, fmt: str = "parquet",
                  order_by: dict[str, list[str]] | None = None) -> None:
     """Write each named report table to ``out_dir/<name>``, overwriting.
 
     Report tables are aggregates of bounded size (deciles, bands, features), so
     each is written as one ordered file.  The tables are independent small jobs,
-    submitted concurrently so they share the cluster instead of queueing.
+    submitted concurrently so they share the cluster instead of queueing; a
+    table may be given as a function that builds it, so its building jobs run
+    concurrently too.
     """
     def write_one(name: str) -> None:
         table = tables[name]
+        if callable(table) and not isinstance(table, DataFrame):
+            table = table()
         ordered = table.orderBy(*order_by[name]) if order_by and name in order_by else table
         writer = ordered.coalesce(1).write.mode("overwrite")
         if fmt == "csv":
