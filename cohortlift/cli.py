@@ -1,8 +1,11 @@
-"""Command line for the main jobs, meant for ``spark-submit``.
+"""Command line for the main jobs.
 
-    spark-submit -m cohortlift.cli build-cohort --data DIR --out DIR [--first D --last D]
-    spark-submit -m cohortlift.cli train-and-report --labelled PATH --to-score PATH --out DIR
-    spark-submit -m cohortlift.cli score --model DIR --cohort PATH --out PATH
+    spark-submit --py-files cohortlift.zip cohortlift/cli.py build-cohort --data DIR --out DIR
+    spark-submit --py-files cohortlift.zip cohortlift/cli.py train-and-report \
+        --labelled PATH --to-score PATH --out DIR
+    spark-submit --py-files cohortlift.zip cohortlift/cli.py score --model DIR --cohort PATH --out PATH
+
+(or ``python -m cohortlift.cli ...`` where PySpark is installed).
 
 Cohort paths are Parquet tables (``--format csv`` reads headered CSV with the
 export's schema).  Settings default to the library's: test share 0.2, seed 42,
