@@ -4,6 +4,7 @@ from cohortlift.functions.scalar import (
     blank_to_null,
     floor_seconds,
     greatest1,
+    hour_start,
     is_numeric_type,
     micros_between,
     nan_to_null,
@@ -12,12 +13,14 @@ from cohortlift.functions.scalar import (
     round4,
     safe_ratio,
     unit_uniform,
+    wall_clock_micros,
 )
 
 __all__ = [
     "blank_to_null",
     "floor_seconds",
     "greatest1",
+    "hour_start",
     "is_numeric_type",
     "micros_between",
     "nan_to_null",
@@ -26,4 +29,5 @@ __all__ = [
     "round4",
     "safe_ratio",
     "unit_uniform",
+    "wall_clock_micros",
 ]

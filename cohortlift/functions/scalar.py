@@ -52,11 +52,35 @@ def ratio_or_zero(num: Column, den: Column) -> Column:
     return F.coalesce(safe_ratio(num, den), F.lit(0.0))
 
 
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock (timestamp_ntz) value.
+
+    Built from the value's own date and clock fields, so no session time zone
+    (and no daylight-saving gap) is involved.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    seconds = F.extract(F.lit("SECOND"), c)
+    return (F.unix_date(F.to_date(c)).cast("long") * F.lit(86_400_000_000)
+            + F.hour(c).cast("long") * F.lit(3_600_000_000)
+            + F.minute(c).cast("long") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("long"))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    """Whole microseconds from ``start`` to ``end`` (timestamp_ntz or timestamp)."""
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e)
+    """Whole microseconds from ``start`` to ``end`` (wall-clock timestamps)."""
+    return wall_clock_micros(end) - wall_clock_micros(start)
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock timestamp literal from a naive ``datetime``, without passing
+    through any time zone (``lit`` of a datetime would make a zoned timestamp)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The wall-clock hour a timestamp_ntz value falls in, as timestamp_ntz."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
 def floor_seconds(micros: Column) -> Column:

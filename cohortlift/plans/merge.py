@@ -24,6 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlift.functions.scalar import ntz_literal
 from cohortlift.plans.feeds import RECHARGE_COLUMNS, merge_states, recharge_state
 from cohortlift.sources.sinks import write_partitions
 
@@ -64,9 +65,9 @@ def merge_into(spark: SparkSession, raw: DataFrame, state_root: str,
     """Merge feed rows ingested after the stored high-water mark (and up to
     ``until``) into the state under ``state_root``; returns the current state."""
     last = latest_commit(spark, state_root)
-    batch = raw if last is None else raw.where(F.col("ingested_at") > F.lit(last["high_water_mark"]))
+    batch = raw if last is None else raw.where(F.col("ingested_at") > ntz_literal(last["high_water_mark"]))
     if until is not None:
-        batch = batch.where(F.col("ingested_at") <= F.lit(until))
+        batch = batch.where(F.col("ingested_at") <= ntz_literal(until))
     mark = batch.agg(F.max("ingested_at")).first()[0]
     if mark is None:
         return read_state(spark, state_root)

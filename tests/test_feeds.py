@@ -85,3 +85,18 @@ def test_merge_ignores_a_run_stopped_before_its_commit(spark, sf001):
     resumed = jobs.merge_recharge_updates_into(spark, raw, root)
     at_once = jobs.merge_recharge_updates_into(spark, raw, new_work_path(spark, "merge_once_b"))
     assert rows_of(resumed, ["recharge_id"]) == rows_of(at_once, ["recharge_id"])
+
+
+def test_wall_clock_arithmetic_ignores_the_session_zone(spark):
+    from cohortlift.functions.scalar import floor_seconds, hour_start, micros_between
+    df = spark.createDataFrame([("2026-03-08 02:30:00.123456", "2026-03-08 03:10:00")], "a string, b string") \
+        .select(F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["UTC", "America/New_York"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            r = df.select(hour_start("a").cast("string").alias("h"), micros_between("a", "b").alias("us"),
+                          floor_seconds(micros_between("b", "a")).alias("back")).first()
+            assert (r.h, r.us, r.back) == ("2026-03-08 02:00:00", 2_399_876_544, -2400)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
