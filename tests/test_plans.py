@@ -25,3 +25,11 @@ def test_ranking_has_no_global_row_number(spark, sf001):
     plan = executed_plan(jobs.stratified_split(spark, sf001))
     assert "row_number()" not in plan
     assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
+
+
+@pytest.mark.parametrize("name", JOBS + ["cohort_consultation_features", "cohort_profile_features",
+                                         "offer_usage_daily", "cohort_retention_curve", "feature_drift",
+                                         "cohort_column_quality", "one_hot_encode"])
+def test_no_cross_products(spark, sf001, name):
+    plan = executed_plan(getattr(jobs, name)(spark, sf001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
