@@ -23,6 +23,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlift.llm.storage import with_fields
+
 #: Text taken in at once, in characters.
 PIECE = 1 << 16
 #: Words whose tokens an encoder remembers, and the longest such word.
@@ -272,5 +274,4 @@ def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
                     digests.append(digest.hexdigest())
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary()), pa.array(digests, pa.string())], [*part.schema.names, "ids", "decoded_sha256"])
 
-    schema = docs.schema.add("ids", "binary").add("decoded_sha256", "string")
-    return docs.mapInArrow(encode, schema)
+    return docs.mapInArrow(encode, with_fields(docs, "ids binary, decoded_sha256 string"))

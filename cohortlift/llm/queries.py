@@ -2,23 +2,83 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlift.llm.backoff_lm import score_texts
+from cohortlift.llm.bpe import encode_and_decode
+from cohortlift.llm.decontaminate import find_contamination
+from cohortlift.llm.fuzzy_hash import compare_with_edited
+from cohortlift.llm.language import identify_languages
+from cohortlift.llm.near_duplicates import near_duplicates
 from cohortlift.llm.passage_dedup import remove_repeated_passages
+from cohortlift.llm.personal_data import report
+from cohortlift.llm.quality import judge_quality
 from cohortlift.llm.suffix_dedup import remove_repeated_bytes
 
 
-def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def tokenizer() -> str:
+    """The tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size, what repeated 100-byte strings take from it, and the
     digest of the rest."""
-    return remove_repeated_bytes(_read(spark, data_dir, "documents")).drop("kept")
+    return remove_repeated_bytes(table(spark, data_dir, "documents")).drop("kept")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a backoff language model of four fifths of
+    the documents, and under word counts alone."""
+    return score_texts(table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in passages of benchmark items, and in which."""
+    found = find_contamination(table(spark, data_dir, "documents").select("doc_id", "text"), table(spark, data_dir, "benchmark"))
+    return found.drop("text")
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document as its text tells it."""
+    return identify_languages(table(spark, data_dir, "documents"), tokenizer())
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words, how many of them repeated 20-word passages take, and
     the digest of the rest."""
-    return remove_repeated_passages(_read(spark, data_dir, "documents")).drop("kept")
+    return remove_repeated_passages(table(spark, data_dir, "documents")).drop("kept")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is good, by its text and its site, and whether
+    to keep it."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return judge_quality(docs, table(spark, data_dir, "labels")).drop("text")
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and digest of each document's tokens, and of the text that they
+    give again."""
+    return encode_and_decode(table(spark, data_dir, "documents"), tokenizer())
+
+
+def fingerprints_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how near it stays when half the text changes."""
+    return compare_with_edited(table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, and of which kinds."""
+    return report(table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of equal texts, its links to similar ones, and its group."""
+    return near_duplicates(table(spark, data_dir, "documents"))
