@@ -15,14 +15,15 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlift.llm.blocks import by_block, in_order, packed, text_bytes, unpacked
+from cohortlift.llm.blocks import by_block, in_order, packed, text_bytes
 from cohortlift.llm.hashing import SPACES, Prefix, joined_bytes, mix, word_bounds
 
-BLOCK_BYTES = 8 << 20
-BUCKET_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
+BUCKET_BYTES = 10 << 20
 #: Pair counts up to this one get a Good-Turing discount.
 DISCOUNTED = 5
 START, END = np.uint64(1), np.uint64(2)
@@ -150,7 +151,7 @@ def score_texts(docs: DataFrame, n_folds: int = 5, held_out_fold: int = 1) -> Da
 
     def total_pairs(table: pa.Table) -> pa.Table:
         if table["bucket"][0].as_py() < 0:
-            return _table(table["block"][0].as_py(), [(table["bucket"][0].as_py(), table["totals"][0].as_py(), None)], ("bucket", "counts", "contexts"))
+            return _table(table["block"][0].as_py(), [(table["bucket"][0].as_py(), unpacked(table["totals"], np.uint32)[0].tobytes(), None)], ("bucket", "counts", "contexts"))
         context, once, place, counts, lengths = merged(table)
         totals, _ = unpacked(table["totals"], np.uint32)
         seen = counts > 0
@@ -178,7 +179,7 @@ def score_texts(docs: DataFrame, n_folds: int = 5, held_out_fold: int = 1) -> Da
         n_tokens, n_known, seen = stats["tokens"] or 0, stats["known"] or 0, np.array(stats["seen"])
         own = answers.filter(pa.compute.less(answers["bucket"], 0))
         answers = answers.filter(pa.compute.greater_equal(answers["bucket"], 0))
-        known = np.frombuffer(own["counts"][0].as_py(), np.uint32).astype(np.float64)
+        known = unpacked(own["counts"], np.uint32)[0].astype(np.float64)
         base = (known + 0.5) / (n_tokens + 0.5 * (n_known + 1))
 
         first, second, _, place = tokens.pairs()
@@ -231,16 +232,29 @@ def score_texts(docs: DataFrame, n_folds: int = 5, held_out_fold: int = 1) -> Da
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCHEMA)
 
 
+def _squeezed(parts: list[bytes | None]) -> pa.Array:
+    """Counts are mostly small, so arrays travel in a fraction of their size."""
+    squeeze = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([None if x is None else squeeze(x) for x in parts], pa.binary())
+
+
+def unpacked(column: pa.ChunkedArray, kind) -> tuple[np.ndarray, np.ndarray]:
+    """The arrays of a column joined, and the number of entries of each."""
+    restore = zstandard.ZstdDecompressor().decompress
+    parts = [np.frombuffer(restore(x), kind) for x in column.to_pylist() if x is not None]
+    return np.concatenate(parts) if parts else np.zeros(0, kind), np.array([len(x) for x in parts], np.int64)
+
+
 def _split(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     ends = np.cumsum(lengths)
-    return pa.array([values[b - n : b].tobytes() for b, n in zip(ends, lengths, strict=True)], pa.binary())
+    return _squeezed([values[b - n : b].tobytes() for b, n in zip(ends, lengths, strict=True)])
 
 
 def _placed(bucket: np.ndarray, buckets: int, answers: pa.Table, column: str, kind) -> np.ndarray:
     """Answers from all buckets, in the order in which the block asked."""
     order = np.argsort(bucket, kind="stable")
     answers = answers.sort_by("bucket")
-    found = np.frombuffer(b"".join(answers[column].to_pylist()), kind)
+    found, _ = unpacked(answers[column], kind)
     out = np.empty_like(found)
     out[order] = found
     return out
@@ -249,5 +263,5 @@ def _placed(bucket: np.ndarray, buckets: int, answers: pa.Table, column: str, ki
 def _table(block: int, rows: list[tuple], names: tuple[str, ...]) -> pa.Table:
     columns = {"block": pa.array([block] * len(rows), pa.int64())}
     for i, name in enumerate(names):
-        columns[name] = pa.array([x[i] for x in rows], pa.int64() if name == "bucket" else pa.binary())
+        columns[name] = pa.array([x[i] for x in rows], pa.int64()) if name == "bucket" else _squeezed([x[i] for x in rows])
     return pa.table(columns)
