@@ -29,6 +29,8 @@ DISCOUNTED = 5
 START, END = np.uint64(1), np.uint64(2)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: Bytes of one value in each packed column.
+WIDTHS = {"words": 8, "first": 8, "successors": 4, "low": 4, "high": 1, "totals": 4, "counts": 4, "contexts": 8 * (3 + DISCOUNTED)}
 SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -232,22 +234,23 @@ def score_texts(docs: DataFrame, n_folds: int = 5, held_out_fold: int = 1) -> Da
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCHEMA)
 
 
-def _squeezed(parts: list[bytes | None]) -> pa.Array:
-    """Counts are mostly small, so arrays travel in a fraction of their size."""
-    squeeze = zstandard.ZstdCompressor(level=1).compress
-    return pa.array([None if x is None else squeeze(x) for x in parts], pa.binary())
+def _squeezed(parts: list[bytes | None], width: int) -> pa.Array:
+    """Arrays of values ``width`` bytes wide. Counts are mostly small, so they travel
+    in a fraction of their size, first bytes of all values together."""
+    squeeze = zstandard.ZstdCompressor(level=3).compress
+    return pa.array([None if x is None else squeeze(np.frombuffer(x, np.uint8).reshape(-1, width).T.tobytes()) for x in parts], pa.binary())
 
 
 def unpacked(column: pa.ChunkedArray, kind) -> tuple[np.ndarray, np.ndarray]:
     """The arrays of a column joined, and the number of entries of each."""
-    restore = zstandard.ZstdDecompressor().decompress
-    parts = [np.frombuffer(restore(x), kind) for x in column.to_pylist() if x is not None]
-    return np.concatenate(parts) if parts else np.zeros(0, kind), np.array([len(x) for x in parts], np.int64)
+    restore, width = zstandard.ZstdDecompressor().decompress, np.dtype(kind).itemsize
+    parts = [np.frombuffer(restore(x), np.uint8).reshape(width, -1).T.tobytes() for x in column.to_pylist() if x is not None]
+    return np.frombuffer(b"".join(parts), kind), np.array([len(x) // width for x in parts], np.int64)
 
 
 def _split(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     ends = np.cumsum(lengths)
-    return _squeezed([values[b - n : b].tobytes() for b, n in zip(ends, lengths, strict=True)])
+    return _squeezed([values[b - n : b].tobytes() for b, n in zip(ends, lengths, strict=True)], values[:1].nbytes or 1)
 
 
 def _placed(bucket: np.ndarray, buckets: int, answers: pa.Table, column: str, kind) -> np.ndarray:
@@ -263,5 +266,5 @@ def _placed(bucket: np.ndarray, buckets: int, answers: pa.Table, column: str, ki
 def _table(block: int, rows: list[tuple], names: tuple[str, ...]) -> pa.Table:
     columns = {"block": pa.array([block] * len(rows), pa.int64())}
     for i, name in enumerate(names):
-        columns[name] = pa.array([x[i] for x in rows], pa.int64()) if name == "bucket" else _squeezed([x[i] for x in rows])
+        columns[name] = pa.array([x[i] for x in rows], pa.int64()) if name == "bucket" else _squeezed([x[i] for x in rows], WIDTHS[name])
     return pa.table(columns)
