@@ -58,11 +58,17 @@ def _sized(table: DataFrame) -> DataFrame:
 
 
 def candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """For each document: the windows whose rarest word it has, and where they would begin."""
+    """For each document: the windows whose rarest word it has between the same
+    neighbours, and where they would begin."""
     words = windows.groupBy("word", "place", "window").agg(F.collect_set("item_id").alias("items"))
-    places = docs.select("doc_id", F.posexplode(split_words(F.lower("text"))).alias("at", "word"))
+    said = docs.select("doc_id", split_words(F.lower("text")).alias("said"))
+    # each word with the next and the previous one
+    near = F.arrays_zip(F.col("said").alias("word"), F.slice("said", 2, F.greatest(F.size("said"), F.lit(0))).alias("after"), F.concat(F.array(F.lit("")), "said").alias("before"))
+    places = said.select("doc_id", F.posexplode(near).alias("at", "here")).select("doc_id", "at", "here.*")
     start = (F.col("at") - F.col("place")).alias("start")
-    found = places.join(_sized(words), "word").where("at >= place").select("doc_id", F.struct(start, "window", "items").alias("one"))
+    next_fits = (F.col("place") + 1 == F.size("window")) | (F.col("after") == F.lower(F.get("window", F.col("place") + 1)))
+    last_fits = (F.col("place") == 0) | (F.col("before") == F.lower(F.get("window", F.col("place") - 1)))
+    found = places.join(_sized(words), "word").where("at >= place").where(next_fits & last_fits).select("doc_id", F.struct(start, "window", "items").alias("one"))
     return found.groupBy("doc_id").agg(F.collect_set("one").alias("found")).withColumnRenamed("doc_id", "in_doc")
 
 
@@ -83,7 +89,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10)
     texts = docs.select(key, "text")
     windows = with_rarest_word(item_windows(benchmark.where("item_id is not null"), length), texts)
     found = candidates(texts, windows.transform(checkpointed)).transform(checkpointed)
-    joined = docs.withColumn("_words", split_words(F.col("text"))).join(_sized(found), key == F.col("in_doc"), "left")
+    joined = docs.join(_sized(found), key == F.col("in_doc"), "left").withColumn("_words", split_words(F.col("text")))
 
     def stands(one: Column) -> Column:
         return F.transform(F.slice("_words", one["start"] + 1, F.size(one["window"])), small) == one["window"]
