@@ -152,11 +152,19 @@ def cohort_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def _build(spark: SparkSession, data_dir: str, first_day, last_day, label_days: int | None) -> DataFrame:
     raw = read_table(spark, data_dir, "recharges")
     return cb.build_cohort(feeds.successful_recharges(raw), raw, read_table(spark, data_dir, "offers"),
-                           read_table(spark, data_dir, "app_events"),
+                           _events_around(spark, data_dir, first_day, last_day),
                            read_table(spark, data_dir, "consultations"), _profiles(spark, data_dir),
                            first_day, last_day, label_days)
 
 
+def _events_around(spark: SparkSession, data_dir: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """The app events that features of these cohort days can use: from seven days before on."""
+    ts = F.col("event_ts")
+    return read_table(spark, data_dir, "app_events").where(
+        (ts >= F.lit(first_day - dt.timedelta(days=7)).cast("timestamp_ntz"))
+        & (ts < F.lit(last_day + dt.timedelta(days=1)).cast("timestamp_ntz")))
+
+
 def _written_days(spark: SparkSession, out_path: str) -> set:
     try:
         return {r[0] for r in spark.read.parquet(out_path).select("cohort_recharge_date").distinct().collect()}
@@ -169,14 +177,18 @@ def build_labelled_cohort_into(spark: SparkSession, data_dir: str, out_path: str
                                label_days: int = 7) -> tuple[DataFrame, DataFrame]:
     """Build and write the labelled cohort, one day partition at a time.
 
-    Days already written are skipped, so a restart resumes at the first day not
-    yet written; the missing days are computed once (checkpointed) and written
+    A day is built once its label window has closed.  Days already written are
+    skipped, so a restart resumes at the first day not yet written; the missing days are computed once (checkpointed) and written
     day by day, each replacing only its own partition.  The written cohort is
     then validated and rejected rows go to ``quarantine_path``.  Returns the
     cohort and the rejected rows; training must not use a cohort with any.
     """
     days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
-    todo = [d for d in days if d not in _written_days(spark, out_path)]
+    # until its label window has closed a day would hold positives only
+    last_seen = read_table(spark, data_dir, "recharges").agg(F.max(F.to_date("recharge_ts"))).first()[0]
+    closed = last_seen - dt.timedelta(days=label_days) if last_seen else dt.date.min
+    written = _written_days(spark, out_path)
+    todo = [d for d in days if d not in written and d <= closed]
     if todo:
         built = _build(spark, data_dir, min(todo), max(todo), label_days)
         built = built.where(F.col("cohort_recharge_date").isin(todo)).checkpoint(eager=True)

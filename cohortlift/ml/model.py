@@ -123,7 +123,7 @@ class CohortModel:
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> CohortModel:
-        pipeline = PipelineModel.load(f"{path}/pipeline")
+        pipeline = PipelineModel.read().session(spark).load(f"{path}/pipeline")
         rows = spark.read.parquet(f"{path}/roles").orderBy("position").collect()
         features = [r["name"] for r in rows if r["kind"] != "slot"]
         numeric = [r["name"] for r in rows if r["kind"] == "numeric"]

@@ -11,19 +11,15 @@ from cohortlift.functions.scalar import nan_to_null
 
 
 def approx_distinct_by(df: DataFrame, group_col: str, value_col: str, out_col: str = "users",
-                       rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
-    """Approximate distinct ``value_col`` per ``group_col`` with HyperLogLog++.
+                       log_entries: int = 14) -> DataFrame:
+    """Approximate distinct ``value_col`` per ``group_col`` with a theta sketch.
 
-    Groups whose estimate is small (at most ``2 * exact_below``) are recounted
-    exactly, so small groups are never off; only those groups' rows are read
-    again, selected by a semi-join to the short list of small groups.
+    A sketch keeps up to ``2 ** log_entries`` hashes, so groups with fewer values
+    are exact and larger ones are off by about one percent.  Partial sketches merge
+    before the shuffle, and the rows are read once.
     """
-    approx = df.groupBy(group_col).agg(F.approx_count_distinct(value_col, rsd).alias("__approx"))
-    small = approx.where(F.col("__approx") <= 2 * exact_below).select(group_col)
-    exact = (df.join(small, group_col, "left_semi")
-             .groupBy(group_col).agg(F.count_distinct(value_col).alias("__exact")))
-    return (approx.join(exact, group_col, "left")
-            .select(group_col, F.coalesce("__exact", "__approx").cast("long").alias(out_col)))
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg(value_col, log_entries))
+    return df.groupBy(group_col).agg(F.coalesce(sketch, F.lit(0)).cast("long").alias(out_col))
 
 
 def approx_median_fill(df: DataFrame, numeric: Sequence[str], accuracy: int = 10000) -> DataFrame:

@@ -38,6 +38,14 @@ def _numeric_long(df: DataFrame, numeric: Sequence[str], side: str) -> DataFrame
     return df.select(F.lit(side).alias("side"), F.inline(pairs))
 
 
+def _missing_shares(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], out_col: str) -> DataFrame:
+    """Share of rows without a value, per feature, before categories are collapsed."""
+    absent = {f: nan_to_null(F.col(f).cast("double")).isNull() for f in numeric}
+    absent |= {f: F.coalesce(F.col(f).cast("string"), F.lit("")) == "" for f in categorical}
+    row = df.agg(*[F.coalesce(F.avg(x.cast("double")), F.lit(0.0)).alias(f) for f, x in absent.items()])
+    return row.unpivot([], list(absent), "feature", out_col)
+
+
 def feature_drift(train: DataFrame, to_score: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
                   max_categories: int = 8, eps: float = 1e-4) -> DataFrame:
     """One row per feature: ``feature, feature_type, buckets, psi``, the missing
@@ -77,16 +85,12 @@ def feature_drift(train: DataFrame, to_score: DataFrame, numeric: Sequence[str],
     shares = counts.join(totals, "feature").select(
         "feature", "bucket",
         F.greatest(F.col("n_train") / F.greatest(F.col("t_train"), F.lit(1)), F.lit(eps)).alias("p"),
-        F.greatest(F.col("n_predict") / F.greatest(F.col("t_predict"), F.lit(1)), F.lit(eps)).alias("q"),
-        (F.col("n_train") / F.greatest(F.col("t_train"), F.lit(1))).alias("p_raw"),
-        (F.col("n_predict") / F.greatest(F.col("t_predict"), F.lit(1))).alias("q_raw"))
-    is_numeric = F.col("feature").isin(*numeric) if numeric else F.lit(False)
-    missing = F.when(is_numeric, F.col("bucket") == "missing").otherwise(F.col("bucket") == "unknown")
+        F.greatest(F.col("n_predict") / F.greatest(F.col("t_predict"), F.lit(1)), F.lit(eps)).alias("q"))
     out = shares.groupBy("feature").agg(
         F.count(F.lit(1)).alias("buckets"),
-        F.sum((F.col("q") - F.col("p")) * F.log(F.col("q") / F.col("p"))).alias("psi"),
-        F.coalesce(F.sum(F.when(missing, F.col("p_raw"))), F.lit(0.0)).alias("train_missing_share"),
-        F.coalesce(F.sum(F.when(missing, F.col("q_raw"))), F.lit(0.0)).alias("predict_missing_share"))
+        F.sum((F.col("q") - F.col("p")) * F.log(F.col("q") / F.col("p"))).alias("psi"))
+    for side, name in ((train, "train_missing_share"), (to_score, "predict_missing_share")):
+        out = out.join(_missing_shares(side, numeric, categorical, name), "feature")
     for s in stats:
         out = out.join(s, "feature", "left")
     if not stats:

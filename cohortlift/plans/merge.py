@@ -21,7 +21,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.functions.scalar import ntz_literal
@@ -60,12 +60,21 @@ def read_state(spark: SparkSession, state_root: str, days: list | None = None) -
             .select(*STATE_COLUMNS))
 
 
+def _new_rows(spark: SparkSession, raw: DataFrame, last: Row) -> DataFrame:
+    """Rows from the high-water mark on, without those of its instant already merged."""
+    mark = ntz_literal(last["high_water_mark"])
+    merged = spark.read.schema("row long").parquet(f"{last['manifest']}-mark")
+    at_mark = raw.where(F.col("ingested_at") == mark)
+    late = at_mark.join(merged, F.xxhash64(*raw.columns) == merged["row"], "left_anti")
+    return raw.where(F.col("ingested_at") > mark).unionByName(late)
+
+
 def merge_into(spark: SparkSession, raw: DataFrame, state_root: str,
                until: dt.datetime | None = None) -> DataFrame | None:
     """Merge feed rows ingested after the stored high-water mark (and up to
     ``until``) into the state under ``state_root``; returns the current state."""
     last = latest_commit(spark, state_root)
-    batch = raw if last is None else raw.where(F.col("ingested_at") > ntz_literal(last["high_water_mark"]))
+    batch = raw if last is None else _new_rows(spark, raw, last)
     if until is not None:
         batch = batch.where(F.col("ingested_at") <= ntz_literal(until))
     mark = batch.agg(F.max("ingested_at")).first()[0]
@@ -94,6 +103,9 @@ def merge_into(spark: SparkSession, raw: DataFrame, state_root: str,
         kept = spark.read.parquet(last["manifest"]).where(~F.col("recharge_date").isin(sorted(touched)))
         new_days = kept.unionByName(new_days)
     new_days.coalesce(1).write.mode("errorifexists").parquet(manifest)
+    # all rows of the mark's instant merged so far: later runs skip them, and no others
+    (raw.where(F.col("ingested_at") == ntz_literal(mark)).select(F.xxhash64(*raw.columns).alias("row")).distinct()
+     .write.mode("errorifexists").parquet(f"{manifest}-mark"))
     (spark.createDataFrame([(version, mark, manifest)],
                            "version long, high_water_mark timestamp_ntz, manifest string")
      .write.mode("append").parquet(f"{state_root}/_commits"))

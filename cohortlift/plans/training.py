@@ -87,12 +87,14 @@ def training_run_for(spark: SparkSession, data_dir: str, settings: ModelSettings
     """The training run on ``data_dir``'s labelled cohort, fitted once per session.
 
     Several reports (scores, importance, metrics) come from one fitted model;
-    they share it instead of refitting.  The table is assumed not to change while
-    the session lives.
+    they share it instead of refitting, until the table's files change.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), table, settings)
+    rows = read_table(spark, data_dir, table)
+    files = rows.select("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size").distinct()
+    version = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), table, settings, tuple(version))
     if key not in _RUNS:
-        _RUNS[key] = prepare_training(read_table(spark, data_dir, table), settings=settings)
+        _RUNS[key] = prepare_training(rows, settings=settings)
     return _RUNS[key]
 
 

@@ -189,12 +189,11 @@ def read_cohort(spark: SparkSession, path: str, fmt: str = "parquet",
     Repeats are removed on the raw rows, so the row count equals the number of
     distinct input rows.  CSV input is read as text and cast to ``schema`` after
     the tokens are nulled, so a stray ``NA`` cannot turn a numeric column into
-    text; without a schema the types are inferred from the nulled text.
+    text; without a schema the types are inferred from the nulled text.  Columns go
+    by the names in the header, in any order.
     """
     if fmt == "csv":
         reader = spark.read.option("header", True).option("escape", '"').option("emptyValue", "")
-        if schema is not None:
-            reader = reader.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
         raw = reader.option("inferSchema", False).csv(path)
         nulled = clean_cohort(raw.distinct(), tokens)
         schema = schema or infer_text_schema(nulled)
