@@ -69,7 +69,7 @@ def candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
     next_fits = (F.col("place") + 1 == F.size("window")) | (F.col("after") == F.lower(F.get("window", F.col("place") + 1)))
     last_fits = (F.col("place") == 0) | (F.col("before") == F.lower(F.get("window", F.col("place") - 1)))
     found = places.join(_sized(words), "word").where("at >= place").where(next_fits & last_fits).select("doc_id", F.struct(start, "window", "items").alias("one"))
-    return found.groupBy("doc_id").agg(F.collect_set("one").alias("found")).withColumnRenamed("doc_id", "in_doc")
+    return found.groupBy("doc_id").agg(F.collect_set("one").alias("_candidates")).withColumnRenamed("doc_id", "_doc")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
@@ -89,7 +89,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10)
     texts = docs.select(key, "text")
     windows = with_rarest_word(item_windows(benchmark.where("item_id is not null"), length), texts)
     found = candidates(texts, windows.transform(checkpointed)).transform(checkpointed)
-    joined = docs.join(_sized(found), key == F.col("in_doc"), "left").withColumn("_words", split_words(F.col("text")))
+    joined = docs.join(_sized(found), key == F.col("_doc"), "left").withColumn("_words", split_words(F.col("text")))
 
     def stands(one: Column) -> Column:
         return F.transform(F.slice("_words", one["start"] + 1, F.size(one["window"])), small) == one["window"]
@@ -98,7 +98,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10)
     covered = F.flatten(F.transform("_found", lambda x: F.sequence(x["start"], x["start"] + F.size(x["window"]) - 1)))
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("_found", lambda x: x["items"]))))
     return (
-        joined.withColumn("_found", F.filter("found", stands))
+        joined.withColumn("_found", F.filter("_candidates", stands))
         .withColumns({"_items": F.coalesce(items, F.array().cast("array<string>")), "n_hit": F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long")})
         .select(
             *docs.columns,

@@ -180,7 +180,7 @@ def report(docs: DataFrame) -> DataFrame:
 def hide_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each piece of personal data in the text replaced by the name of
     its kind in brackets; where pieces overlap, by that of the first. A column
-    ``n_chars`` follows the new text. Null texts stay null."""
+    ``n_chars`` follows the new text. Null texts stay null; a column ``found`` goes."""
 
     def hide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
