@@ -28,7 +28,7 @@ from cohortlift.llm.storage import with_fields
 #: Text taken in at once, in characters.
 PIECE = 1 << 16
 #: Words whose tokens an encoder remembers, and the longest such word.
-REMEMBERED, LONGEST = 1 << 20, 64
+REMEMBERED, LONGEST = 1 << 18, 64
 SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -263,8 +263,8 @@ def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
         vocabulary = Vocabulary(SparkFiles.get(name))
         encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
                 ids = [encoder.encode(x.as_py() or "") for x in part["text"]]
                 digests = []
                 for x in ids:

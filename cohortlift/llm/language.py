@@ -29,7 +29,7 @@ LONGEST_PIECE, LONGEST_WORD = 6, 32
 SMOOTHING = 0.05
 #: All bytes but ASCII letters and those of other characters part words.
 NOT_LETTERS = ~((np.arange(256) >= 128) | (np.arange(256) | 32 >= 97) & (np.arange(256) | 32 <= 122) & (np.arange(256) < 128))
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 200
 SCHEMA = "doc_id long, held_out boolean, lang_pred string, score double"
 
 

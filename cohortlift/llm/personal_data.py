@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlift.llm.storage import checkpointed, with_fields
+from cohortlift.llm.storage import checkpointed, slices, with_fields
 
 KINDS = ("email", "ip", "card", "phone", "term")
 AFTER_AT = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -86,7 +86,7 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = [x for text in batch["text"].drop_null().to_pylist() for x in surroundings(text, known_forms(text))]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.int64()))], ["value", "term", "place"])
 
@@ -123,7 +123,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         docs = _with_terms(docs, terms)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for cell, own in zip(batch["text"], batch["_terms"], strict=True):
                 text = cell.as_py() or ""
@@ -147,7 +147,7 @@ def _with_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Each document's disclosing terms, by a shuffle of the values that it holds."""
 
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = zip(batch["doc_id"].to_pylist(), batch["text"].fill_null("").to_pylist(), strict=True)
             rows = [(i, text[a:b]) for i, text in texts for _, a, b in known_forms(text)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string())], ["in_doc", "value"])
@@ -183,7 +183,7 @@ def hide_personal_data(docs: DataFrame) -> DataFrame:
     ``n_chars`` follows the new text. Null texts stay null; a column ``found`` goes."""
 
     def hide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = []
             for text, found in zip(batch["text"].to_pylist(), batch["found"].to_pylist(), strict=True):
                 out, last = [], 0

@@ -22,7 +22,7 @@ from cohortlift.llm.hashing import SPACES, Prefix, joined_bytes, mix, word_bound
 from cohortlift.llm.language import NOT_LETTERS
 from cohortlift.llm.storage import checkpointed, with_fields
 
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 200
 #: Telling words that the classifier knows, at most, and documents that must have one.
 WORDS, LEAST_DOCUMENTS = 400, 5
 RIDGE = 1.0

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -17,3 +20,11 @@ def checkpointed(table: DataFrame) -> DataFrame:
 def with_fields(table: DataFrame, more: str) -> StructType:
     """The table's schema with more columns after its own."""
     return StructType([*table.schema.fields, *StructType.fromDDL(more).fields])
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 400) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for work that needs many times a text's size.
+    An empty batch stays."""
+    for batch in batches:
+        for start in range(0, max(batch.num_rows, 1), rows):
+            yield batch.slice(start, rows)
