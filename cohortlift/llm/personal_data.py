@@ -181,19 +181,16 @@ def hide_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each piece of personal data in the text replaced by the name of
     its kind in brackets; where pieces overlap, by that of the first. A column
     ``n_chars`` follows the new text. Null texts stay null; a column ``found`` goes."""
-
-    def hide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            texts = []
-            for text, found in zip(batch["text"].to_pylist(), batch["found"].to_pylist(), strict=True):
-                out, last = [], 0
-                for x in found or ():
-                    if x["start"] >= last:
-                        out += [text[last : x["start"]], f"[{KINDS[x['kind']].upper()}]"]
-                    last = max(last, x["end"])
-                texts.append(text if text is None else "".join(out) + text[last:])
-            names = [x for x in batch.schema.names if x != "found"]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if x == "text" else batch[x] for x in names], names)
-
-    hidden = find_personal_data(docs).mapInArrow(hide, docs.drop("found").schema)
+    names = F.array(*[F.lit(f"[{x.upper()}]") for x in KINDS])
+
+    def replaced(so_far: Column, x: Column) -> Column:
+        between = F.substring(F.col("text"), so_far["last"] + 1, x["start"] - so_far["last"])
+        name = F.concat(so_far["text"], between, F.get(names, x["kind"]))
+        apart = x["start"] >= so_far["last"]
+        return F.struct(F.when(apart, name).otherwise(so_far["text"]).alias("text"), F.greatest(so_far["last"], x["end"]).alias("last"))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("last"))
+    text = F.aggregate("found", start, replaced, lambda x: F.concat(x["text"], F.substring(F.col("text"), x["last"] + 1, F.lit(2**31 - 1))))
+    found = find_personal_data(docs)
+    hidden = found.withColumn("text", F.when(F.size("found") > 0, text).otherwise(F.col("text"))).drop("found")
     return hidden.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else hidden
