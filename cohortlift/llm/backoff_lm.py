@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from cohortlift.llm.blocks import by_block, in_order, packed, text_bytes
 from cohortlift.llm.hashing import SPACES, Prefix, joined_bytes, mix, word_bounds
 
-BLOCK_BYTES = 6 << 20
-BUCKET_BYTES = 10 << 20
+BLOCK_BYTES = 8 << 20
+BUCKET_BYTES = 8 << 20
 #: Pair counts up to this one get a Good-Turing discount.
 DISCOUNTED = 5
 START, END = np.uint64(1), np.uint64(2)
@@ -129,9 +129,13 @@ def score_texts(docs: DataFrame, n_folds: int = 5, held_out_fold: int = 1) -> Da
         first, second, counts, _ = tokens.pairs()
         words = tokens.words[second]
         rows: list[tuple] = [(-1 - table["block"][0].as_py(), None, None, None, None, known.tobytes(), None)]
-        for bucket, parts in packed(bucket_of(tokens.words[first]), buckets, first, words.astype(np.uint32), (words >> np.uint64(32)).astype(np.uint8), known[second], counts):
-            some, successors = np.unique(np.frombuffer(parts[0], np.int64), return_counts=True)
-            rows.append((bucket, tokens.words[some].tobytes(), successors.astype(np.uint32).tobytes(), *parts[1:]))
+        for bucket, parts in packed(bucket_of(tokens.words[first]), buckets, first, known[second] > 0, words.astype(np.uint32), (words >> np.uint64(32)).astype(np.uint8), known[second], counts):
+            # no pair with an unknown second word was learned, so only its first word matters
+            some, place = np.unique(np.frombuffer(parts[0], np.int64), return_inverse=True)
+            asked = np.frombuffer(parts[1], bool)
+            successors = np.bincount(place[asked], minlength=len(some)).astype(np.uint32)
+            values = [np.frombuffer(x, kind)[asked].tobytes() for x, kind in zip(parts[2:], (np.uint32, np.uint8, np.uint32, np.uint32), strict=True)]
+            rows.append((bucket, tokens.words[some].tobytes(), successors.tobytes(), *values))
         return _table(table["block"][0].as_py(), rows, names)
 
     def merged(table: pa.Table):
@@ -158,11 +162,12 @@ def score_texts(docs: DataFrame, n_folds: int = 5, held_out_fold: int = 1) -> Da
         totals, _ = unpacked(table["totals"], np.uint32)
         seen = counts > 0
         of, how_often = context[once][seen], counts[seen]
-        n = context.max(initial=-1) + 1
+        asked, asked_lengths = unpacked(table["first"], np.uint64)
+        asked_words, asked_place = np.unique(asked, return_inverse=True)
+        n = len(asked_words)
         facts = [np.bincount(of, how_often, n), np.bincount(of, minlength=n), np.bincount(of, totals[once][seen], n)]
         facts += [np.bincount(of[how_often == r], minlength=n) for r in range(1, DISCOUNTED + 1)]
-        asked, asked_lengths = unpacked(table["first"], np.uint64)
-        contexts = np.stack(facts, axis=1).astype(np.float64)[np.unique(asked, return_inverse=True)[1]]
+        contexts = np.stack(facts, axis=1).astype(np.float64)[asked_place]
         return pa.table(
             {
                 "block": table["block"],
@@ -185,7 +190,8 @@ def score_texts(docs: DataFrame, n_folds: int = 5, held_out_fold: int = 1) -> Da
         base = (known + 0.5) / (n_tokens + 0.5 * (n_known + 1))
 
         first, second, _, place = tokens.pairs()
-        counts = _placed(bucket_of(tokens.words[first]), buckets, answers, "counts", np.uint32)
+        counts, asked = np.zeros(len(first), np.uint32), known[second] > 0
+        counts[asked] = _placed(bucket_of(tokens.words[first[asked]]), buckets, answers, "counts", np.uint32)
         some = np.unique(first)
         facts = _placed(bucket_of(tokens.words[some]), buckets, answers, "contexts", np.dtype((np.float64, 3 + DISCOUNTED)))
         factor = discounts(seen)
