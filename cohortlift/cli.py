@@ -58,12 +58,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"cohortlift-{args.command}")
     if args.command == "build-cohort":
-        _, rejected = jobs.build_labelled_cohort_into(spark, args.data, f"{args.out}/cohort",
-                                                      f"{args.out}/quarantine", args.first, args.last,
-                                                      args.label_days)
-        bad = rejected.count()
-        if bad:
-            raise SystemExit(f"{bad} cohort rows rejected; see {args.out}/quarantine")
+        accepted, rejected = jobs.build_training_cohort_into(spark, args.data, args.out, args.first, args.last,
+                                                             args.label_days)
+        print(f"{accepted.count()} rows to train on in {args.out}/accepted; "
+              f"{rejected.count()} reasons to reject others in {args.out}/quarantine")
     elif args.command == "train-and-report":
         labelled = read_cohort(spark, args.labelled, args.format,
                                COHORT_TRAIN_SCHEMA if args.format == "csv" else None)

@@ -60,8 +60,11 @@ def _cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_recharges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean top-up table partitioned by day plus a quarantine of rejected rows."""
     out_dir = out_dir or new_work_path(spark, "ingest_recharges")
-    feeds.ingest_recharges(read_table(spark, data_dir, "recharges"), f"{out_dir}/clean", f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/clean").select(*feeds.RECHARGE_COLUMNS)
+    raw = read_table(spark, data_dir, "recharges")
+    feeds.ingest_recharges(raw, f"{out_dir}/clean", f"{out_dir}/quarantine")
+    # without a valid row there is no file to take the columns from
+    schema = feeds.clean_recharges(raw).schema
+    return spark.read.schema(schema).parquet(f"{out_dir}/clean").select(*feeds.RECHARGE_COLUMNS)
 
 
 def merge_recharge_updates_into(spark: SparkSession, raw: DataFrame, state_root: str,
@@ -209,6 +212,17 @@ def build_labelled_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort
 
 
+def build_training_cohort_into(spark: SparkSession, data_dir: str, out_dir: str, first_day: dt.date = TRAIN_DAYS[0],
+                               last_day: dt.date = TRAIN_DAYS[1], label_days: int = 7) -> tuple[DataFrame, DataFrame]:
+    """Build the labelled cohort under ``out_dir``: all rows in ``cohort``, rejected ones with their
+    reasons in ``quarantine``, and the others, which a model may learn from, in ``accepted``.
+    Returns the accepted and the rejected rows."""
+    cohort, rejected = build_labelled_cohort_into(spark, data_dir, f"{out_dir}/cohort", f"{out_dir}/quarantine",
+                                                  first_day, last_day, label_days)
+    quality.accepted_rows(cohort, rejected).write.mode("overwrite").parquet(f"{out_dir}/accepted")
+    return spark.read.schema(COHORT_TRAIN_SCHEMA).parquet(f"{out_dir}/accepted"), rejected
+
+
 def build_prediction_cohort_into(spark: SparkSession, data_dir: str, out_path: str,
                                  day: dt.date = SCORE_DAY) -> DataFrame:
     """Build the unlabelled cohort of ``day`` and overwrite it at ``out_path``."""
@@ -256,14 +270,14 @@ def stream_hourly_recharge_totals(spark: SparkSession, data_dir: str) -> DataFra
     out, landing, ckpt = _stream_dirs(spark, "hourly_recharge_totals")
     source, glob = _stream_source(spark, data_dir, "recharges")
     streams.run_hourly_recharge_totals(spark, source, out, landing, ckpt, file_glob=glob).awaitTermination()
-    return spark.read.parquet(out).select("window_start", "window_end", "recharges", "users", "amount")
+    return streams.read_hourly_totals(spark, out)
 
 
 def stream_daily_cohort_members(spark: SparkSession, data_dir: str) -> DataFrame:
     out, landing, ckpt = _stream_dirs(spark, "daily_cohort_members")
     source, glob = _stream_source(spark, data_dir, "recharges")
     streams.run_daily_cohort_members(spark, source, out, landing, ckpt, file_glob=glob).awaitTermination()
-    return spark.read.parquet(out).select("cohort_date", "user_id", "first_recharge_ts", "recharges", "amount")
+    return streams.read_daily_members(spark, out)
 
 
 # --------------------------------------------------------------------------- cohort exports
@@ -394,6 +408,17 @@ def train_and_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return tr.train_and_report(None, read_table(spark, data_dir, "cohort_score"), out_dir, settings, run=run)
 
 
+def score_built_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """From the raw feeds to a ranked audience: build the labelled cohort, train on its accepted
+    rows, and score and rank the users of the latest cohort day.  All that is built and written
+    lies under ``out_dir``."""
+    out_dir = out_dir or new_work_path(spark, "score_built_cohort")
+    accepted, _ = build_training_cohort_into(spark, data_dir, f"{out_dir}/training")
+    to_score = build_prediction_cohort_into(spark, data_dir, f"{out_dir}/to_score")
+    return tr.train_and_report(accepted, to_score, out_dir, settings)
+
+
 def score_cohort(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     root = new_work_path(spark, "score_cohort")
     tr.training_run_for(spark, data_dir, settings).model.save(f"{root}/model")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortlift.columns import FeatureRoles
 from cohortlift.functions.scalar import blank_to_null, nan_to_null
 from cohortlift.operators.approx import approx_median_fill
-from cohortlift.operators.ranking import rank_rows
+from cohortlift.operators.ranking import running_counts
 
 
 def _numeric_long(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
@@ -30,9 +30,9 @@ def impute_median(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """Exact median of each numeric feature's non-null values (NaN is null).
 
     ``fill_value`` is the middle value, or the mean of the two middle values for
-    an even count; NULL when the column has no value.  The values are ranked
-    per feature with a distributed sort rather than gathered into one buffer,
-    so a column's size is not limited by one task's memory.
+    an even count; NULL when the column has no value.  Equal values are counted
+    first, and the distinct ones are put in order by a distributed sort, so neither
+    a flag that most rows share nor a column of many values lands in one task.
     Returns ``feature, fill_value, non_null``.
     """
     spark = df.sparkSession
@@ -40,11 +40,12 @@ def impute_median(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
     if not numeric:
         return names.select("feature", F.lit(None).cast("double").alias("fill_value"),
                             F.lit(0).cast("long").alias("non_null"))
-    ranked = rank_rows(_numeric_long(df, numeric), [F.col("value").asc()], partition_by=["feature"],
-                       rank_col="__r", count_col="__m")
+    values = _numeric_long(df, numeric).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("__n"))
+    counted = running_counts(values, [F.col("value").asc()], "__n", ["feature"], "__before", "__m")
     lo = F.floor((F.col("__m") + 1) / 2)
     hi = F.floor((F.col("__m") + 2) / 2)
-    middle = (ranked.where((F.col("__r") == lo) | (F.col("__r") == hi))
+    # one value holds both middle places, or two neighbours hold one each
+    middle = (counted.where((F.col("__before") < hi) & (F.col("__before") + F.col("__n") >= lo))
               .groupBy("feature").agg(F.avg("value").alias("fill_value"),
                                       F.max("__m").cast("long").alias("non_null")))
     return (F.broadcast(names).join(middle, "feature", "left")

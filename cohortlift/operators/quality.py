@@ -52,6 +52,13 @@ def validate_cohort(df: DataFrame, cols: CohortColumns = DEFAULT_COLUMNS) -> Dat
             .where(F.col("reason").isNotNull()))
 
 
+def accepted_rows(df: DataFrame, rejected: DataFrame, cols: CohortColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """The rows of ``df`` whose key is not among those that :func:`validate_cohort` rejected."""
+    bad = rejected.select(F.col("user_id").alias("__user"), F.col("cohort_recharge_date").alias("__day")).distinct()
+    same = F.col(cols.user_id).eqNullSafe(F.col("__user")) & F.col(cols.cohort_date).eqNullSafe(F.col("__day"))
+    return df.join(bad, same, "left_anti")
+
+
 def require_valid(rejected: DataFrame) -> None:
     """Stop when any row is rejected."""
     first = rejected.limit(1).collect()

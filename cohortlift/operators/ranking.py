@@ -33,8 +33,10 @@ _TOTAL = "__rank_total"
 
 
 def _order_exprs(score_col: str, tie_cols: Sequence[str], ascending: bool) -> list[Column]:
-    score = F.col(score_col).asc_nulls_last() if ascending else F.col(score_col).desc_nulls_last()
-    return [score, *[F.col(c).asc_nulls_last() for c in tie_cols]]
+    """The order of a ranking. A missing score has no place in it and stops the job."""
+    missing = F.col(score_col).isNull() | F.isnan(score_col)
+    score = F.when(missing, F.raise_error(F.lit(f"{score_col} is missing in rows to rank")).cast("double")).otherwise(F.col(score_col))
+    return [score.asc() if ascending else score.desc(), *[F.col(c).asc_nulls_last() for c in tie_cols]]
 
 
 def rank_rows(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str] = (),
@@ -44,6 +46,7 @@ def rank_rows(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[
     group (the whole table when empty), and optionally the group size ``count_col``.
 
     The order must be total (end with key columns) for ranks to be reproducible.
+    Groups must be few (labels, datasets, days), as their offsets are broadcast.
     """
     spark = df.sparkSession
     shared_dir(spark)
@@ -68,17 +71,44 @@ def rank_rows(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[
     if count_col:
         per_part = per_part.withColumn(_TOTAL, F.sum(_CNT).over(Window.partitionBy(*gcols)))
         extra = [F.col(_TOTAL).alias(count_col)]
-    if not group:
-        # One row per range partition: bounded by the partition count.
-        per_part = F.broadcast(per_part)
     cond = F.col(_PID) == F.col(_PID2)
     for c, g in group.items():
         cond = cond & F.col(c).eqNullSafe(F.col(g))
-    return staged.join(per_part, cond).select(
+    # Groups follow each other in the ranges, so there are fewer offsets than partitions and groups together.
+    return staged.join(F.broadcast(per_part), cond).select(
         *[F.col(c) for c in df.columns],
         (F.col(_SEQ) - F.col(_FIRST) + 1 + F.col(_OFF)).alias(rank_col), *extra)
 
 
+def running_counts(df: DataFrame, order_by: Sequence[Column], count_col: str, partition_by: Sequence[str] = (),
+                   before_col: str = "rows_before", total_col: str = "rows_total") -> DataFrame:
+    """For rows that each stand for ``count_col`` equal ones: how many come before
+    them in ``order_by`` order, and how many their ``partition_by`` group has.
+
+    Meant for counts per distinct value, so that a value which most rows share is
+    one row here.  Groups must be few (features, not users): one offset for each
+    range partition and group is broadcast.
+    """
+    shared_dir(df.sparkSession)
+    sort_key = [*(F.col(c).asc_nulls_last() for c in partition_by), *order_by]
+    staged = df.repartitionByRange(*sort_key).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
+    group = {c: f"__rank_g{i}" for i, c in enumerate(partition_by)}
+    per_part = staged.groupBy(F.col(_PID).alias(_PID2), *[F.col(c).alias(g) for c, g in group.items()]) \
+        .agg(F.sum(count_col).alias(_CNT))
+    whole = Window.partitionBy(*group.values())
+    earlier = whole.orderBy(_PID2).rowsBetween(Window.unboundedPreceding, -1)
+    per_part = per_part.withColumns({_OFF: F.coalesce(F.sum(_CNT).over(earlier), F.lit(0)),
+                                     _TOTAL: F.sum(_CNT).over(whole)})
+    cond = F.col(_PID) == F.col(_PID2)
+    for c, g in group.items():
+        cond = cond & F.col(c).eqNullSafe(F.col(g))
+    inside = Window.partitionBy(_PID, *partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    return (staged.withColumn(_SEQ, F.coalesce(F.sum(count_col).over(inside), F.lit(0)))
+            .join(F.broadcast(per_part), cond)
+            .select(*[F.col(c) for c in df.columns], (F.col(_SEQ) + F.col(_OFF)).alias(before_col),
+                    F.col(_TOTAL).alias(total_col)))
+
+
 def decile_expr(rank: Column, n: Column) -> Column:
     """Decile 1..10 from rank r of n, cutting the ranks at quantiles.
 

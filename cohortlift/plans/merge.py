@@ -96,7 +96,7 @@ def merge_into(spark: SparkSession, raw: DataFrame, state_root: str,
     commit = f"{version:06d}-{uuid.uuid4().hex[:8]}"
     write_partitions(merged, f"{state_root}/data/commit={commit}", "recharge_date", "recharge_id",
                      mode="errorifexists")
-    written = spark.read.parquet(f"{state_root}/data/commit={commit}").select("recharge_date").distinct()
+    written = spark.read.schema(merged.schema).parquet(f"{state_root}/data/commit={commit}").select("recharge_date").distinct()
     new_days = written.withColumn("commit", F.lit(commit))
     manifest = f"{state_root}/manifests/commit={commit}"
     if last is not None:

@@ -32,3 +32,12 @@ def test_train_report_then_score(sf0001, tmp_path):
     header = [line for line in lines if line.startswith("user_id")]
     assert header and header[0] == "user_id,cohort_recharge_date,propensity_score,score_decile"
     assert len(lines) - len(header) == len({tuple(line.split(",")[:2]) for line in lines} - {tuple(header[0].split(",")[:2])})
+
+
+def test_feeds_to_model_to_ranking(sf0001, tmp_path):
+    done = run_cli("build-cohort", "--data", sf0001, "--out", str(tmp_path / "training"))
+    assert done.returncode == 0, done.stderr[-2000:]
+    done = run_cli("train-and-report", "--labelled", str(tmp_path / "training/accepted"), "--to-score",
+                   f"{sf0001}/cohort_score.parquet", "--out", str(tmp_path / "run"), "--trees", "2")
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert (tmp_path / "run/top_10pct_users").exists()

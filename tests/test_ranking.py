@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlift.operators.ranking import rank_rows, score_deciles, score_rank, top_percent
+from cohortlift.operators.ranking import rank_rows, running_counts, score_deciles, score_rank, top_percent
 
 DAY = "2026-01-27"
 
@@ -89,3 +89,17 @@ def test_offsets_across_many_range_partitions(spark, parts):
         members = sorted((x for x in rows if x[2] == g), key=lambda x: (x[1], x[0]))
         got = {r.k: (r.r, r.n) for r in grouped if r.g == g}
         assert all(got[x[0]] == (i + 1, 500) for i, x in enumerate(members))
+
+
+@pytest.mark.parametrize("missing", [None, float("nan")])
+def test_a_missing_score_stops_the_ranking(spark, missing):
+    with pytest.raises(Exception, match="propensity_score is missing"):
+        score_rank(scored(spark, [0.5, missing, 0.1])).collect()
+
+
+def test_running_counts_of_values_that_most_rows_share(spark):
+    rows = [(g, v, 900 if v == 0 else 1) for g in ("a", "b") for v in range(100)]
+    df = spark.createDataFrame(rows, "g string, v long, n long").repartition(7)
+    out = running_counts(df, [F.col("v").asc()], "n", ["g"]).collect()
+    assert len(out) == 200
+    assert all(r.rows_before == (0 if r.v == 0 else 899 + r.v) and r.rows_total == 999 for r in out)
