@@ -135,7 +135,8 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     last = blocks.groupBy("block").agg(F.max(key).alias("last"))
     order = Window.orderBy("block")
     last = last.select("last", F.coalesce(F.lead("block").over(order), F.min("block").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("for_block"))
-    edges = blocks.join(last, key == F.col("last")).groupBy("for_block").agg(F.max("text").alias("text"))
+    # broadcast, for else all texts would move once more: two numbers for each BLOCK_BYTES of text, as many as the blocks' bounds
+    edges = blocks.join(F.broadcast(last), key == F.col("last")).groupBy("for_block").agg(F.max("text").alias("text"))
 
     def compare(table: pa.Table, before: pa.Table) -> pa.Table:
         table = in_order(table)
