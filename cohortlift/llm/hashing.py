@@ -37,13 +37,20 @@ class Prefix:
     """Prefix hashes of a sequence; ``span`` hashes any part of it."""
 
     def __init__(self, values: np.ndarray):
-        self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * powers(BASE, len(values)), out=self.sums[1:])
-        self.inverse = powers(INVERSE, len(values) + 1)
+        self._add_up(values * powers(BASE, len(values)))
+
+    def _add_up(self, terms: np.ndarray) -> None:
+        self.sums = np.zeros(len(terms) + 1, np.uint64)
+        np.cumsum(terms, out=self.sums[1:])
+        self.inverse = powers(INVERSE, len(terms) + 1)
 
     @classmethod
     def of_bytes(cls, data: np.ndarray) -> Prefix:
-        return cls(BYTE_VALUES[data])
+        self = cls.__new__(cls)
+        values = BYTE_VALUES[data]
+        values *= powers(BASE, len(data))  # in place: texts are long
+        self._add_up(values)
+        return self
 
     def span(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         return (self.sums[stop] - self.sums[start]) * self.inverse[start]
