@@ -7,9 +7,11 @@
 
 (or ``python -m cohortlift.cli ...`` where PySpark is installed).
 
-Cohort paths are Parquet tables (``--format csv`` reads headered CSV with the
-export's schema).  Settings default to the library's: test share 0.2, seed 42,
-top 10%, threshold 0.5 and 150 trees of learning rate 0.05.
+Cohort paths are Parquet tables (``--format csv`` reads headered CSV and finds the
+types).  ``--user-column``, ``--date-column`` and ``--label-column`` name the columns
+of other tables; all columns besides these and each ``--ignore-column`` are features.
+Settings default to the library's: test share 0.2, seed 42, top 10%, threshold 0.5
+and 150 trees of learning rate 0.05.
 """
 
 from __future__ import annotations
@@ -18,10 +20,11 @@ import argparse
 import datetime as dt
 
 from cohortlift import jobs
+from cohortlift.columns import DEFAULT_COLUMNS, CohortColumns
 from cohortlift.ml.model import ModelSettings
 from cohortlift.plans import training
 from cohortlift.session import build_session
-from cohortlift.sources.tables import COHORT_SCORE_SCHEMA, COHORT_TRAIN_SCHEMA, read_cohort
+from cohortlift.sources.tables import read_cohort
 
 
 def _date(text: str) -> dt.date:
@@ -55,6 +58,12 @@ def main(argv: list[str] | None = None) -> None:
     score.add_argument("--out", required=True)
     score.add_argument("--format", choices=["parquet", "csv"], default="parquet")
 
+    for command in (train, score):
+        command.add_argument("--user-column", default=DEFAULT_COLUMNS.user_id)
+        command.add_argument("--date-column", default=DEFAULT_COLUMNS.cohort_date)
+        command.add_argument("--label-column", default=DEFAULT_COLUMNS.label)
+        command.add_argument("--ignore-column", action="append", default=list(DEFAULT_COLUMNS.ignored))
+
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"cohortlift-{args.command}")
     if args.command == "build-cohort":
@@ -62,18 +71,18 @@ def main(argv: list[str] | None = None) -> None:
                                                              args.label_days)
         print(f"{accepted.count()} rows to train on in {args.out}/accepted; "
               f"{rejected.count()} reasons to reject others in {args.out}/quarantine")
-    elif args.command == "train-and-report":
-        labelled = read_cohort(spark, args.labelled, args.format,
-                               COHORT_TRAIN_SCHEMA if args.format == "csv" else None)
-        to_score = read_cohort(spark, args.to_score, args.format,
-                               COHORT_SCORE_SCHEMA if args.format == "csv" else None)
+        spark.stop()
+        return
+    columns = CohortColumns(args.user_column, args.date_column, args.label_column, tuple(args.ignore_column))
+    if args.command == "train-and-report":
+        labelled = read_cohort(spark, args.labelled, args.format)
+        to_score = read_cohort(spark, args.to_score, args.format)
         settings = ModelSettings(num_trees=args.trees, seed=args.seed)
         training.train_and_report(labelled, to_score, args.out, settings, args.top_percent,
-                                  test_size=args.test_size, seed=args.seed)
+                                  test_size=args.test_size, seed=args.seed, cols=columns)
     else:
-        cohort = read_cohort(spark, args.cohort, args.format,
-                             COHORT_SCORE_SCHEMA if args.format == "csv" else None)
-        training.score_cohort(spark, args.model, cohort, out_path=args.out).count()
+        cohort = read_cohort(spark, args.cohort, args.format)
+        training.score_cohort(spark, args.model, cohort, out_path=args.out, cols=columns).count()
     spark.stop()
 
 

@@ -3,12 +3,12 @@ classifier, as one MLlib ``PipelineModel`` that saves and loads as a unit.
 
 Stages:
 
-1. ``SQLTransformer`` holding the fitted fill values and vocabularies as SQL:
-   NaN/NULL numeric values take the training median, NULL/'' categories take the
-   training mode, and each category becomes one 0/1 column per training value
-   (unseen values give all zeros);
-2. ``VectorAssembler`` of those slots, numeric first, in training order;
-3. ``GBTClassifier`` trained with ``n / (2 * n_class)`` row weights.
+1. ``SQLTransformer`` holding the fitted fill values as SQL: NaN/NULL numeric values
+   take the training median, NULL/'' categories take the training mode;
+2. a ``StringIndexerModel`` for each category's training vocabulary and ``OneHotEncoder``: each
+   category becomes one 0/1 slot per training value (unseen values give all zeros);
+3. ``VectorAssembler`` of those slots, numeric first, in training order;
+4. ``GBTClassifier`` trained with ``n / (2 * n_class)`` row weights.
 
 No Python UDF is involved: preprocessing and scoring run in the JVM.
 """
@@ -19,9 +19,9 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +39,11 @@ _WEIGHT = "__weight"
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Boosting settings.  ``max_depth`` 5 allows 32 leaves, close to a 31-leaf cap."""
+    """Boosting settings.  ``max_depth`` 5 allows 32 leaves, close to a 31-leaf cap.
+
+    ``fit_rows`` bounds the training rows that the model learns from, to about so
+    many, chosen by a hash of the row; None takes all.
+    """
 
     num_trees: int = 150
     learning_rate: float = 0.05
@@ -52,6 +56,7 @@ class ModelSettings:
     checkpoint_interval: int = 10
     cache_node_ids: bool = False
     exact_medians: bool = True
+    fit_rows: int | None = None
 
 
 def _sql_string(value: str) -> str:
@@ -62,23 +67,26 @@ def _ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def fill_statement(fills: FillValues) -> tuple[str, list[str]]:
-    """The fitted preprocessing as one SQL statement, and its slot column names."""
+def preprocessing(fills: FillValues) -> list[Transformer | OneHotEncoder]:
+    """The stages from raw columns to the feature vector."""
     exprs, slots = [], []
     for f, v in fills.numeric.items():
         slots.append(f"__slot_{len(slots)}")
         exprs.append(f"coalesce(nanvl(CAST({_ident(f)} AS DOUBLE), CAST(NULL AS DOUBLE)), "
                      f"CAST({_sql_string(repr(float(v)))} AS DOUBLE)) AS {slots[-1]}")
-    for f, values in fills.vocab.items():
-        mode = fills.categorical.get(f)
-        filled = f"nullif(CAST({_ident(f)} AS STRING), '')"
-        if mode is not None:
-            filled = f"coalesce({filled}, {_sql_string(mode)})"
-        for v in values:
-            slots.append(f"__slot_{len(slots)}")
-            exprs.append(f"CASE WHEN {filled} = {_sql_string(v)} THEN 1.0D ELSE 0.0D END AS {slots[-1]}")
-    select = ", ".join(["*"] + exprs)
-    return f"SELECT {select} FROM __THIS__", slots
+    vocab = [(f, values) for f, values in fills.vocab.items() if values]
+    names = [f"__category_{i}" for i in range(len(vocab))]
+    for name, (f, _) in zip(names, vocab, strict=True):
+        exprs.append(f"coalesce(nullif(CAST({_ident(f)} AS STRING), ''), {_sql_string(fills.categorical[f])}) AS {name}")
+    stages = [SQLTransformer(statement=f"SELECT {', '.join(['*', *exprs])} FROM __THIS__")]
+    if vocab:
+        places, encoded = [f"{x}_place" for x in names], [f"{x}_slots" for x in names]
+        # an unseen value takes one more place, which the encoder drops
+        stages += [StringIndexerModel.from_labels(values, name, place, "keep")
+                   for (_, values), name, place in zip(vocab, names, places, strict=True)]
+        stages.append(OneHotEncoder(inputCols=places, outputCols=encoded, dropLast=True))
+        slots += encoded
+    return [*stages, VectorAssembler(inputCols=slots, outputCol=_FEATURES, handleInvalid="error")]
 
 
 @dataclass
@@ -91,14 +99,12 @@ class CohortModel:
     categorical: list[str]
     slots: list[str] = field(default_factory=list)  # encoded slot names, vector order
     fills: dict[str, str] = field(default_factory=dict)  # feature -> fitted fill value, as text
+    sources: list[str] = field(default_factory=list)  # each slot's feature
 
     def slot_sources(self) -> list[tuple[str, str, str]]:
         """(slot name, source feature, 'numeric' or 'indicator') in vector order."""
-        out = [(f, f, "numeric") for f in self.numeric if f in self.slots]
-        for slot in self.slots[len(out):]:
-            feature = next((f for f in self.categorical if slot.startswith(f + "_")), slot)
-            out.append((slot, feature, "indicator"))
-        return out
+        return [(slot, f, "numeric" if f in self.numeric else "indicator")
+                for slot, f in zip(self.slots, self.sources, strict=True)]
 
     @property
     def classifier(self):
@@ -117,7 +123,7 @@ class CohortModel:
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
         rows = ([(i, f, "numeric" if f in self.numeric else "categorical", self.fills.get(f))
                  for i, f in enumerate(self.features)]
-                + [(len(self.features) + i, s, "slot", None) for i, s in enumerate(self.slots)])
+                + [(len(self.features) + i, s, "slot", f) for i, (s, f) in enumerate(zip(self.slots, self.sources, strict=True))])
         (spark.createDataFrame(rows, "position int, name string, kind string, fill string")
          .coalesce(1).write.mode("overwrite").parquet(f"{path}/roles"))
 
@@ -129,15 +135,18 @@ class CohortModel:
         numeric = [r["name"] for r in rows if r["kind"] == "numeric"]
         categorical = [r["name"] for r in rows if r["kind"] == "categorical"]
         slots = [r["name"] for r in rows if r["kind"] == "slot"]
+        sources = [r["fill"] for r in rows if r["kind"] == "slot"]
         fills = {r["name"]: r["fill"] for r in rows if r["kind"] != "slot" and r["fill"] is not None}
-        return CohortModel(pipeline, features, numeric, categorical, slots, fills)
+        return CohortModel(pipeline, features, numeric, categorical, slots, fills, sources)
 
 
 def fit_model(train: DataFrame, roles: FeatureRoles, cols: CohortColumns = DEFAULT_COLUMNS,
               settings: ModelSettings = ModelSettings()) -> CohortModel:
     """Fit fill values, encoder and the boosted trees on the training rows only."""
+    if settings.fit_rows is not None:
+        share = settings.fit_rows / max(train.count(), 1)
+        train = train.where(F.pmod(F.xxhash64(*train.columns), F.lit(1_000_000)) < share * 1_000_000)
     fills = fit_fill_values(train, roles, settings.exact_medians)
-    statement, slots = fill_statement(fills)
     gbt = GBTClassifier(
         featuresCol=_FEATURES, labelCol=cols.label, weightCol=_WEIGHT,
         maxIter=settings.num_trees, stepSize=settings.learning_rate, maxDepth=settings.max_depth,
@@ -145,11 +154,7 @@ def fit_model(train: DataFrame, roles: FeatureRoles, cols: CohortColumns = DEFAU
         featureSubsetStrategy=settings.feature_subset, subsamplingRate=settings.subsampling_rate,
         seed=settings.seed, lossType="logistic", cacheNodeIds=settings.cache_node_ids,
         checkpointInterval=settings.checkpoint_interval)
-    pipeline = Pipeline(stages=[
-        SQLTransformer(statement=statement),
-        VectorAssembler(inputCols=slots, outputCol=_FEATURES, handleInvalid="error"),
-        gbt,
-    ])
+    pipeline = Pipeline(stages=[*preprocessing(fills), gbt])
     weighted = balanced_weights(train.withColumn(cols.label, F.col(cols.label).cast("double")),
                                 cols.label, _WEIGHT)
     fitted = pipeline.fit(weighted)
@@ -157,7 +162,8 @@ def fit_model(train: DataFrame, roles: FeatureRoles, cols: CohortColumns = DEFAU
     features = [f for f in roles.features if f in kept_numeric or f in roles.categorical]
     fill_text = {**{f: repr(v) for f, v in fills.numeric.items()},
                  **{f: m for f, m in fills.categorical.items() if m is not None}}
-    return CohortModel(fitted, features, kept_numeric, list(roles.categorical), fills.slot_names(), fill_text)
+    return CohortModel(fitted, features, kept_numeric, list(roles.categorical), fills.slot_names(), fill_text,
+                       fills.slot_sources())
 
 
 _SPLIT = re.compile(r"If \(feature (\d+) ")

@@ -94,6 +94,10 @@ class FillValues:
             names += [f"{f}_{v}" for v in values]
         return names
 
+    def slot_sources(self) -> list[str]:
+        """The feature of each slot."""
+        return [*self.numeric, *(f for f, values in self.vocab.items() for _ in values)]
+
 
 def filled_category(col: str, mode: str | None) -> Column:
     c = blank_to_null(F.col(col).cast("string"))

@@ -44,20 +44,24 @@ def stratified_split(df: DataFrame, label_col: str = "future_recharged",
                      test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Add ``split`` = 'train' or 'test' with exact per-class test counts.
 
-    Within each class rows are ordered by a seeded hash of the key (then the
-    key), and the first ``quota`` rows are the test rows.  The choice depends only
-    on the seed and the rows, never on partitioning.  The per-class ranking is a
-    distributed sort, so a dominant class does not land in one task.
+    Within each class rows are ordered by a seeded hash of the key (then one of the
+    whole row), and the first ``quota`` rows are the test rows.  The choice depends
+    only on the seed and the rows, never on partitioning.  Only the hashes are ranked,
+    by a distributed sort, to find each class's last test row; the rows themselves
+    stay where they are.  Rows must be distinct: equal ones share a side.
     """
     quotas = holdout_quotas(class_counts(df, label_col), test_size)
-    hashed = df.withColumn("__h", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]))
-    order = [F.col("__h").asc(), *[F.col(k).asc_nulls_last() for k in keys]]
-    ranked = rank_rows(hashed, order, partition_by=[label_col], rank_col="__r")
-    quota = F.lit(0)
+    by_key = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
+    by_row = F.xxhash64(*[F.col(c) for c in df.columns])
+    hashes = df.select(F.col(label_col).alias("label"), by_key.alias("key"), by_row.alias("row"))
+    ranked = rank_rows(hashes, [F.col("key").asc(), F.col("row").asc()], partition_by=["label"], rank_col="rank")
+    last = F.lit(False)
     for c, q in quotas.items():
-        quota = F.when(F.col(label_col) == c, F.lit(q)).otherwise(quota)
-    return ranked.withColumn("split", F.when(F.col("__r") <= quota, F.lit("test")).otherwise(F.lit("train"))) \
-                 .drop("__h", "__r")
+        last = last | ((F.col("label") == c) & (F.col("rank") == q))
+    test = F.lit(False)
+    for r in ranked.where(last).collect():  # one row for each class
+        test = test | ((F.col(label_col) == r["label"]) & ((by_key < r["key"]) | ((by_key == r["key"]) & (by_row <= r["row"]))))
+    return df.withColumn("split", F.when(test, F.lit("test")).otherwise(F.lit("train")))
 
 
 def balanced_weights(df: DataFrame, label_col: str = "future_recharged",

@@ -41,3 +41,18 @@ def test_feeds_to_model_to_ranking(sf0001, tmp_path):
                    f"{sf0001}/cohort_score.parquet", "--out", str(tmp_path / "run"), "--trees", "2")
     assert done.returncode == 0, done.stderr[-2000:]
     assert (tmp_path / "run/top_10pct_users").exists()
+
+
+def test_csv_with_other_column_names(tmp_path):
+    rows = [f"{i % 5},u{i},{int(i % 3 > 0)},2026-01-{5 + i % 7:02d},{'NA' if i % 11 == 0 else 'abc'[i % 3]}" for i in range(200)]
+    (tmp_path / "train.csv").write_text("\n".join(["visits,member,bought,day,shop", *rows]))
+    (tmp_path / "new.csv").write_text("\n".join(["shop,day,member,visits", *(f"a,2026-02-01,n{i},{i % 5}" for i in range(30))]))
+    names = ["--format", "csv", "--user-column", "member", "--date-column", "day", "--label-column", "bought"]
+    done = run_cli("train-and-report", "--labelled", str(tmp_path / "train.csv"), "--to-score", str(tmp_path / "new.csv"),
+                   "--out", str(tmp_path / "run"), "--trees", "2", *names)
+    assert done.returncode == 0, done.stderr[-2000:]
+    done = run_cli("score", "--model", str(tmp_path / "run/model"), "--cohort", str(tmp_path / "new.csv"), "--out", str(tmp_path / "ranked"), *names)
+    assert done.returncode == 0, done.stderr[-2000:]
+    lines = [line for p in sorted((tmp_path / "ranked").glob("part-*.csv")) for line in p.read_text().splitlines()]
+    assert lines[0] == "member,day,propensity_score,score_decile"
+    assert len([x for x in lines if x.startswith("n")]) == 30

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from cohortlift import jobs
+from cohortlift.operators.ranking import score_rank
 
 JOBS = ["cohort_recharge_features", "cohort_engagement_features", "session_summary", "daily_recharge_totals",
         "top_categories", "impute_median_fill", "stratified_split", "label_rate_by_segment"]
@@ -22,9 +23,15 @@ def test_no_python_udf(spark, sf001, name):
 
 
 def test_ranking_has_no_global_row_number(spark, sf001):
-    plan = executed_plan(jobs.stratified_split(spark, sf001))
+    scored = spark.range(100).selectExpr("id user_id", "date'2026-01-05' cohort_recharge_date", "id / 100D propensity_score")
+    plan = executed_plan(score_rank(scored))
     assert "row_number()" not in plan
-    assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
+    assert "BroadcastHashJoin" in plan
+
+
+def test_split_moves_no_rows(spark, sf001):
+    plan = executed_plan(jobs.stratified_split(spark, sf001))
+    assert "row_number()" not in plan and "Join" not in plan and "rangepartitioning" not in plan
 
 
 @pytest.mark.parametrize("name", JOBS + ["cohort_consultation_features", "cohort_profile_features",
