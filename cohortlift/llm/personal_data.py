@@ -67,39 +67,51 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda x: (x[1], x[0]))
 
 
-def surroundings(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[str, str, int]]:
-    """For each value: itself, a word near it, and a number for the words there."""
+def surroundings(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[str, str, int, int]]:
+    """For each value: itself, a word near it, a number for the words there, and how
+    often the word stands there. Where a value's surroundings overlap, only the first
+    counts a word that stands in both."""
+    counted: dict[str, set[int]] = {}
     for _, start, end in spans:
-        before = WORD.findall(text, max(0, start - 200), start)[-NEAR:]
-        after = WORD.findall(text, end, end + 200)[:NEAR]
-        words = [x.lower() for x in before + after]
-        place = zlib.crc32(" ".join(words).encode())
-        for word in set(words):
-            yield text[start:end], word, place
+        before = [*WORD.finditer(text, max(0, start - 200), start)][-NEAR:]
+        after = [*WORD.finditer(text, end, end + 200)][:NEAR]
+        words = [(x[0].lower(), x.end()) for x in before + after]
+        place = zlib.crc32(" ".join(x for x, _ in words).encode())
+        seen = counted.setdefault(text[start:end], set())
+        times = dict.fromkeys((x for x, _ in words), 0)
+        for word, at in words:
+            times[word] += at not in seen
+            seen.add(at)
+        for word, n in times.items():
+            yield text[start:end], word, place, n
 
 
 def disclosing_terms(docs: DataFrame) -> DataFrame:
     """Columns value and term: words that tell nearly as much as the value itself.
 
     Counts cover all documents. With p(v) the share of words that stand near v, a
-    term's information on v is log(p(v | term) / p(v)), at most -log p(v).
+    term's information on v is log(p(v | term) / p(v)), at most -log p(v). Copies of
+    a text add to all counts alike, but not to the different surroundings of v.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = [x for text in batch["text"].drop_null().to_pylist() for x in surroundings(text, known_forms(text))]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.int64()))], ["value", "term", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.int64(), pa.int64()))], ["value", "term", "place", "times"])
 
-    near = docs.select("text").mapInArrow(gather, "value string, term string, place long").distinct()
-    pairs = checkpointed(near.groupBy("value", "term").agg(F.count("place").alias("together")).where(F.col("together") >= LEAST_PLACES))
+    near = docs.select("text").mapInArrow(gather, "value string, term string, place long, times long")
+    places = near.groupBy("value", "term", "place").agg(F.sum("times").alias("times"), F.count("*").alias("values"))
+    sums = places.groupBy("value", "term").agg(F.count("*").alias("places"), F.sum("times").alias("together"), F.sum("values").alias("values"))
+    pairs = checkpointed(sums.where(F.col("places") >= LEAST_PLACES).drop("places"))
     terms = pairs.select("term").distinct()
     if not pairs.limit(1).count():
         return pairs.select("value", "term")
     few = terms.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
-    counts = words.join(F.broadcast(terms) if few else terms, "term").groupBy("term").agg(F.count("*").alias("n"))
+    # counted before the join, which then has one row for each term and not for each place
+    counts = words.groupBy("term").agg(F.count("*").alias("n")).join(F.broadcast(terms) if few else terms, "term")
     total = docs.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 1
-    own = pairs.groupBy("value").agg((F.max("together") * 2 * NEAR / total).alias("share"))
+    own = pairs.groupBy("value").agg((F.max("values") * 2 * NEAR / total).alias("share"))
     told = F.log(F.least(F.lit(1.0), F.col("together") / F.col("n")) / F.col("share")) / -F.log("share")
     return pairs.join(counts, "term").join(own, "value").where("share < 1").where(told >= DISCLOSURE).select("value", "term")
 
