@@ -2,7 +2,8 @@
 text changes in places.
 
 A hash of seven neighbouring bytes decides where a chunk ends, so an edit moves
-only the borders near it. Each chunk gives one character. A fingerprint has the
+only the borders near it. Each chunk of the whole text gives one character, however
+many there are: repetitive texts have long signatures. A fingerprint has the
 mean chunk size as a power of two and the signatures at that size and the next,
 so that texts of different lengths meet at a size that they share.
 """
@@ -23,8 +24,8 @@ from cohortlift.llm.repeats import spread
 BLOCK_BYTES = 4 << 20
 #: Bytes that decide where a chunk ends.
 TRIGGER_BYTES = 7
-#: Chunks that a signature has at least, if the text is long enough, and at most.
-LEAST_CHUNKS, MOST_CHUNKS = 32, 96
+#: Chunks that a signature has at least, if the text is long enough.
+LEAST_CHUNKS = 32
 #: Neighbouring chunks that two signatures must share to be alike at all.
 COMMON_RUN = 5
 FINEST, COARSEST = 2, 40
@@ -53,8 +54,6 @@ def fingerprints(data: np.ndarray, offsets: np.ndarray) -> list[str]:
 
     def signatures(least: np.ndarray) -> list[str]:
         some = level >= least[text]
-        place = np.arange(some.sum()) - np.searchsorted(text[some], text[some])
-        some[some] = place < MOST_CHUNKS - 1
         cuts = np.sort(np.concatenate([ends[some], offsets[1:], offsets[:-1]]), kind="stable")
         starts, stops = cuts[:-1], cuts[1:]
         whole = stops > starts
@@ -72,7 +71,8 @@ def _alike(a: str, b: str) -> float:
     if a == b:
         return 1.0
     run = min(COMMON_RUN, len(a), len(b))
-    if not run or not any(a[i : i + run] in b for i in range(len(a) - run + 1)):
+    runs = {a[i : i + run] for i in range(len(a) - run + 1)}
+    if not run or not any(b[i : i + run] in runs for i in range(len(b) - run + 1)):
         return 0.0
     # longest common subsequence with one bit for each place of a
     places: dict[str, int] = {}
