@@ -156,17 +156,19 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def _with_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each document's disclosing terms, by a shuffle of the values that it holds."""
+    """Each document's disclosing terms, by a shuffle of the values that it holds.
+    Texts meet their terms by a digest: ids can be missing or repeated."""
 
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts = zip(batch["doc_id"].to_pylist(), batch["text"].fill_null("").to_pylist(), strict=True)
+            texts = zip(batch["_digest"].to_pylist(), batch["text"].fill_null("").to_pylist(), strict=True)
             rows = [(i, text[a:b]) for i, text in texts for _, a, b in known_forms(text)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string())], ["in_doc", "value"])
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in range(2)], ["_digest", "value"])
 
-    held = docs.select("doc_id", "text").mapInArrow(values, "in_doc long, value string").distinct()
-    own = held.join(terms, "value").groupBy("in_doc").agg(F.collect_set("term").alias("_terms"))
-    return docs.join(own, docs["doc_id"] == own["in_doc"], "left").drop("in_doc")
+    docs = docs.withColumn("_digest", F.sha2("text", 256))
+    held = docs.select("_digest", "text").mapInArrow(values, "_digest string, value string").distinct()
+    own = held.join(terms, "value").groupBy("_digest").agg(F.collect_set("term").alias("_terms"))
+    return docs.join(own, "_digest", "left").drop("_digest")
 
 
 def report(docs: DataFrame) -> DataFrame:
