@@ -170,6 +170,7 @@ def without_repeats(
     size = text_bytes(docs)
     buckets = max(1, math.ceil(size / BUCKET_BYTES))
     blocks = by_block(docs, size, BLOCK_BYTES)
+    length_type = np.min_scalar_type(window)  # holds the items on either side of a sample
 
     def sent(found: Stretches, once: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
         sample_hash = found.sample[once]
@@ -209,7 +210,7 @@ def without_repeats(
         for bucket, (entry,) in packed(bucket_of, buckets, np.arange(len(some))):
             at = np.frombuffer(entry, np.int64)
             values = items.values[spread(found.first[some[at]], before[at] + after[at])]
-            rows.append((bucket, found.sample[some[at]].tobytes(), found.at[some[at]].astype(np.int32).tobytes(), before[at].astype(np.uint8).tobytes(), after[at].astype(np.uint8).tobytes(), values.tobytes()))
+            rows.append((bucket, found.sample[some[at]].tobytes(), found.at[some[at]].astype(np.int32).tobytes(), before[at].astype(length_type).tobytes(), after[at].astype(length_type).tobytes(), values.tobytes()))
         return _rows(block, rows, ("bucket", "sample", "entry", "before", "after", "items"))
 
     def match(table: pa.Table) -> pa.Table:
@@ -218,8 +219,8 @@ def without_repeats(
         table = table.sort_by("block")
         samples, counts = unpacked(table["sample"], np.uint64)
         places = unpacked(table["entry"], np.int32)[0].astype(np.int64)
-        before = unpacked(table["before"], np.uint8)[0].astype(np.int64)
-        after = unpacked(table["after"], np.uint8)[0].astype(np.int64)
+        before = unpacked(table["before"], length_type)[0].astype(np.int64)
+        after = unpacked(table["after"], length_type)[0].astype(np.int64)
         values = unpacked(table["items"], value_type)[0]
         start = np.cumsum(before + after) - before - after
         order = np.argsort(samples, kind="stable")

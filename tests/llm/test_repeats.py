@@ -69,6 +69,15 @@ def test_repeated_passages(spark, texts, monkeypatch):
         assert (row.n_words, row.n_removed, row.kept) == (len(words), sum(hit), " ".join(w for w, h in zip(words, hit, strict=True) if not h))
 
 
+def test_windows_of_over_255_bytes(spark):
+    rng = random.Random(5)
+    shared, *own = ("".join(rng.choices("abcdefgh ", k=900)) for _ in range(3))
+    texts = [(i, x + shared + x[:50]) for i, x in enumerate(own)]
+    expected = repeated([(i, list(t)) for i, t in texts], 600)
+    got = {r.doc_id: r.n_removed for r in remove_repeated_bytes(spark.createDataFrame(texts, "doc_id long, text string"), 600).collect()}
+    assert got == {i: sum(x) for i, x in expected.items()} and got[1] >= 900
+
+
 def test_repeated_rows_and_missing_ids(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, "")], "doc_id long, text string")
