@@ -5,14 +5,12 @@ Each window picks the sample in it with the least hash: a short run of items.
 Equal windows pick the same sample, so only samples need to meet. Neighbouring
 windows that pick one sample form a stretch, and the work takes four steps:
 
-1. Each block of documents sends the hash of each stretch's sample, and of the
-   whole stretch, to the sample's bucket.
-2. The bucket answers for each stretch: its sample occurs nowhere else; the same
-   stretch stands in an earlier block, so all its windows are repeats; or other
-   stretches share the sample, and only their items can tell.
-3. Blocks send the items of the last kind, one copy of equal ones, to the
-   buckets. A matcher that knows the kind of items says which windows are equal,
-   and all but the first of each class are repeats.
+1. Each block of documents sends the hash of each stretch's sample to the sample's
+   bucket. Of stretches with the same items in a block only the first takes part.
+2. The bucket answers for each stretch whether others share its sample.
+3. Blocks send the items of those that do to the buckets. A matcher that knows the
+   kind of items says which windows are equal, and all but the first of each class
+   are repeats.
 4. The blocks gather their repeated windows.
 
 A very common passage costs each bucket one entry for each block and distinct
@@ -34,7 +32,8 @@ from cohortlift.llm.hashing import LOW32, Prefix, mix
 
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
-NOT_SHARED, REPEATED, SHARED = 0, 1, 2
+#: Stretches whose items are compared at once.
+COMPARED = 1 << 14
 
 
 @dataclass
@@ -107,28 +106,27 @@ def stretches(items: Items, window: int, sample: int) -> Stretches:
     return Stretches(first, last, at, hashes[at], mix(whole))
 
 
-def _first_of_equal(found: Stretches) -> tuple[np.ndarray, np.ndarray]:
-    """The first of each set of equal stretches in a block; whether each is later."""
-    _, once = np.unique(found.whole, return_index=True)
-    once.sort()
-    later = np.ones(len(found.whole), bool)
-    later[once] = False
-    return once, later
+def _first_of_equal(found: Stretches, values: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each set of equal stretches in a block; whether each is later.
+    Hashes only propose equal ones: their items are compared."""
+    _, first, group = np.unique(found.whole, return_index=True, return_inverse=True)
+    twin = first[group]
+    later = twin != np.arange(len(twin))
+    length = found.last - found.first + window
+    later &= length == length[twin]
+    proposed = np.flatnonzero(later)
+    for start in range(0, len(proposed), COMPARED):
+        some = proposed[start : start + COMPARED]
+        differs = values[spread(found.first[some], length[some])] != values[spread(found.first[twin[some]], length[some])]
+        if differs.any():
+            later[np.repeat(some, length[some])[differs]] = False
+    return np.flatnonzero(~later), later
 
 
-def _answer(sample: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    """For stretches from all blocks, in the order of blocks: what is known of each."""
-    order = np.lexsort((whole, sample))
-    sample, whole = sample[order], whole[order]
-    same_sample, same_whole = sample[1:] == sample[:-1], whole[1:] == whole[:-1]
-    answers = np.full(len(sample), NOT_SHARED, np.uint8)
-    group = np.cumsum(np.concatenate([[True], ~same_sample])) - 1
-    differs = np.bincount(group[1:][same_sample & ~same_whole], minlength=group[-1] + 1) > 0
-    answers[differs[group]] = SHARED
-    answers[1:][same_sample & same_whole] = REPEATED
-    out = np.empty_like(answers)
-    out[order] = answers
-    return out
+def _answer(sample: np.ndarray) -> np.ndarray:
+    """For stretches from all blocks: whether others have the same sample."""
+    _, group, count = np.unique(sample, return_inverse=True, return_counts=True)
+    return count[group] > 1
 
 
 def _repeated_windows(around: Surroundings, window: int, matcher: Matcher) -> tuple[np.ndarray, np.ndarray]:
@@ -174,17 +172,17 @@ def without_repeats(
 
     def sent(found: Stretches, once: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
         sample_hash = found.sample[once]
-        return packed((mix(sample_hash) % np.uint64(buckets)).astype(np.int64), buckets, sample_hash, found.whole[once], once)
+        return packed((mix(sample_hash) % np.uint64(buckets)).astype(np.int64), buckets, sample_hash, once)
 
     def ask(table: pa.Table) -> pa.Table:
-        found = stretches(items_of(in_order(table)), window, sample)
-        rows = [(bucket, *parts[:2]) for bucket, parts in sent(found, _first_of_equal(found)[0])]
-        return _rows(table["block"][0].as_py(), rows, ("bucket", "sample", "whole"))
+        items = items_of(in_order(table))
+        found = stretches(items, window, sample)
+        rows = [(bucket, parts[0]) for bucket, parts in sent(found, _first_of_equal(found, items.values, window)[0])]
+        return _rows(table["block"][0].as_py(), rows, ("bucket", "sample"))
 
     def answer(table: pa.Table) -> pa.Table:
-        table = table.sort_by("block")
         samples, counts = unpacked(table["sample"], np.uint64)
-        answers = _answer(samples, unpacked(table["whole"], np.uint64)[0])
+        answers = _answer(samples)
         ends = np.cumsum(counts)
         parts = [answers[e - n : e].tobytes() for e, n in zip(ends, counts, strict=True)]
         return pa.table({"block": table["block"], "bucket": table["bucket"], "answers": pa.array(parts, pa.binary())})
@@ -195,13 +193,11 @@ def without_repeats(
         block = table["block"][0].as_py()
         items = items_of(in_order(table))
         found = stretches(items, window, sample)
-        once, repeated = _first_of_equal(found)
+        once, repeated = _first_of_equal(found, items.values, window)
         known = dict(zip(answers["bucket"].to_pylist(), answers["answers"].to_pylist(), strict=True))
         shared = np.zeros(len(found.first), bool)
         for bucket, parts in sent(found, once):
-            at, said = np.frombuffer(parts[2], np.int64), np.frombuffer(known[bucket], np.uint8)
-            repeated[at[said == REPEATED]] = True
-            shared[at[said == SHARED]] = True
+            shared[np.frombuffer(parts[1], np.int64)[np.frombuffer(known[bucket], bool)]] = True
         windows = np.stack([found.first[repeated], found.last[repeated] + window])
         rows = [(-1 - block, None, windows.astype(np.int32).tobytes(), None, None, None)]
         some = np.flatnonzero(shared)
@@ -246,7 +242,7 @@ def without_repeats(
     none = pa.table({"doc_id": pa.array([], pa.int64()), "text": pa.array([], pa.string())})
     value_type = items_of(none).values.dtype.type
     empty = result(none, items_of(none), np.zeros(0, bool))
-    asked = blocks.groupBy("block").applyInArrow(ask, "block long, bucket long, sample binary, whole binary")
+    asked = blocks.groupBy("block").applyInArrow(ask, "block long, bucket long, sample binary")
     answered = asked.groupBy("bucket").applyInArrow(answer, "block long, bucket long, answers binary")
     shown = (
         blocks.groupBy("block")

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from cohortlift.llm import repeats
@@ -78,6 +79,13 @@ def test_windows_of_over_255_bytes(spark):
     assert got == {i: sum(x) for i, x in expected.items()} and got[1] >= 900
 
 
+def test_stretches_with_one_hash_and_different_items():
+    at, alike = np.array([0, 4, 8]), np.zeros(3, np.uint64)
+    found = repeats.Stretches(at, at, at, alike, alike)
+    once, later = repeats._first_of_equal(found, np.frombuffer(b"abcdabcxabcd", np.uint8), 4)
+    assert (once.tolist(), later.tolist()) == ([0, 1], [False, False, True])
+
+
 def test_repeated_rows_and_missing_ids(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, "")], "doc_id long, text string")
