@@ -16,10 +16,10 @@ class CohortRejected(ValueError):
 
 
 def non_negative_columns(columns: Sequence[str]) -> list[str]:
-    """Columns that can never be negative: amounts, counts, tenure and the
-    ``*_last_7d`` / ``*_before_day`` windows."""
-    fixed = {"recharge_amount_on_day", "recharge_count_on_day",
-             "wallet_balance_after_recharge", "days_since_signup"}
+    """Columns that can never be negative: amounts, counts and the ``*_last_7d`` /
+    ``*_before_day`` windows.  Tenure can be: users may top up before their
+    recorded signup."""
+    fixed = {"recharge_amount_on_day", "recharge_count_on_day", "wallet_balance_after_recharge"}
     return [c for c in columns if c in fixed or c.endswith("_last_7d") or c.endswith("_before_day")]
 
 

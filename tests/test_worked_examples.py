@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from cohortlift.operators import quality
 from cohortlift.plans import cohort, feeds
 
 DAY = dt.date(2026, 1, 10)
@@ -56,3 +57,10 @@ def test_sessions_count_each_event_once(spark):
     ])
     found = {r.session_id: (r.user_id, r.duration_seconds, r.events, r.app_launches, r.screen_views) for r in feeds.session_summary(feed).collect()}
     assert found == {"s": (5, 1, 3, 1, 1), "t": (None, 0, 1, 0, 1)}
+
+
+def test_a_cohort_may_hold_top_ups_before_signup(spark):
+    rows = [(1, DAY, 100.0, -3, 0, 1), (2, DAY, -1.0, 5, 0, 1), (3, DAY, 50.0, 5, -1, 0), (4, DAY, 50.0, 0, 0, 2)]
+    export = spark.createDataFrame(rows, KEYS + ", recharge_amount_on_day double, days_since_signup long, sessions_last_7d long, future_recharged long")
+    assert sorted((r.user_id, r.reason) for r in quality.validate_cohort(export).collect()) == [
+        (2, "negative_value"), (3, "negative_value"), (4, "bad_label")]
