@@ -29,6 +29,12 @@ def small(word: Column) -> Column:
     return F.translate(word, CAPITALS, SMALL)
 
 
+def folded(text: Column) -> Column:
+    """In lower case, to look words up. It joins more words than A-Z do, and a sigma
+    is the same at the end of a word, so that a word is folded alike in any text."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def item_windows(benchmark: DataFrame, length: int) -> DataFrame:
     """Distinct windows: item_id, window (its words). A shorter item is one window."""
     words = F.transform(F.filter(split_words(F.col("text")), lambda x: x != ""), small)
@@ -42,11 +48,10 @@ def with_rarest_word(windows: DataFrame, docs: DataFrame) -> DataFrame:
 
     All documents count. A word that none has is rarest: its window occurs nowhere.
     """
-    # lower() may join more words than A-Z do; it only orders them
-    words = windows.select(F.explode("window").alias("word")).select(F.lower("word").alias("word")).distinct()
-    said = docs.select(F.explode(split_words(F.lower("text"))).alias("word"))
+    words = windows.select(F.explode("window").alias("word")).select(folded(F.col("word")).alias("word")).distinct()
+    said = docs.select(F.explode(split_words(folded(F.col("text")))).alias("word"))
     counts = said.join(_sized(words), "word").groupBy("word").count()
-    placed = windows.select("item_id", "window", F.posexplode("window").alias("place", "own")).withColumn("word", F.lower("own"))
+    placed = windows.select("item_id", "window", F.posexplode("window").alias("place", "own")).withColumn("word", folded(F.col("own")))
     order = F.struct(F.coalesce("count", F.lit(0)).alias("count"), F.col("place"), F.col("word"))
     rarest = placed.join(counts, "word", "left").groupBy("item_id", "window").agg(F.min(order).alias("rarest"))
     return rarest.where("rarest.count > 0").select("item_id", "window", F.col("rarest.place").alias("place"), F.col("rarest.word").alias("word"))
@@ -61,13 +66,13 @@ def candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """For each document: the windows whose rarest word it has between the same
     neighbours, and where they would begin."""
     words = windows.groupBy("word", "place", "window").agg(F.collect_set("item_id").alias("items"))
-    said = docs.select("doc_id", split_words(F.lower("text")).alias("said"))
+    said = docs.select("doc_id", split_words(folded(F.col("text"))).alias("said"))
     # each word with the next and the previous one
     near = F.arrays_zip(F.col("said").alias("word"), F.slice("said", 2, F.greatest(F.size("said"), F.lit(0))).alias("after"), F.concat(F.array(F.lit("")), "said").alias("before"))
     places = said.select("doc_id", F.posexplode(near).alias("at", "here")).select("doc_id", "at", "here.*")
     start = (F.col("at") - F.col("place")).alias("start")
-    next_fits = (F.col("place") + 1 == F.size("window")) | (F.col("after") == F.lower(F.get("window", F.col("place") + 1)))
-    last_fits = (F.col("place") == 0) | (F.col("before") == F.lower(F.get("window", F.col("place") - 1)))
+    next_fits = (F.col("place") + 1 == F.size("window")) | (F.col("after") == folded(F.get("window", F.col("place") + 1)))
+    last_fits = (F.col("place") == 0) | (F.col("before") == folded(F.get("window", F.col("place") - 1)))
     found = places.join(_sized(words), "word").where("at >= place").where(next_fits & last_fits).select("doc_id", F.struct(start, "window", "items").alias("one"))
     return found.groupBy("doc_id").agg(F.collect_set("one").alias("_candidates")).withColumnRenamed("doc_id", "_doc")
 

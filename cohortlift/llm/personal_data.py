@@ -22,7 +22,7 @@ from cohortlift.llm.storage import checkpointed, slices, with_fields
 KINDS = ("email", "ip", "card", "phone", "term")
 AFTER_AT = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
@@ -56,7 +56,7 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
             last = match.end()
             found.append((0, start, last))
     for match in IP.finditer(text):
-        if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in match[0].split(".")):
+        if all(len(x) <= 3 and int(x or "0") <= 255 for x in (y.lstrip("0") for y in match[0].split("."))):
             found.append((1, *match.span()))
     for match in CARD.finditer(text):
         digits = _digits(match[0])
