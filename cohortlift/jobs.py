@@ -22,7 +22,7 @@ from cohortlift.ml.model import feature_importance as importance_of
 from cohortlift.ml.prep import feature_array, fit_fill_values, impute_median, impute_mode, one_hot_long
 from cohortlift.operators import approx, categories, drift, quality, sampling, synthetic
 from cohortlift.plans import cohort as cb
-from cohortlift.plans import feeds, merge
+from cohortlift.plans import conversions, feeds, late_changes, merge
 from cohortlift.plans import training as tr
 from cohortlift.session import is_directory, new_work_path
 from cohortlift.sources.sinks import write_partitions, write_report
@@ -110,6 +110,11 @@ def offer_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.offer_usage_daily(_success(spark, data_dir), read_table(spark, data_dir, "offers"))
 
 
+def notification_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily notification clicks and the top-ups that they led to within a day."""
+    return conversions.notification_conversions(_success(spark, data_dir), read_table(spark, data_dir, "app_events"))
+
+
 def approx_distinct_rechargers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "recharges")
     ok = raw.where(feeds.norm_text("status") == "success").select(
@@ -152,6 +157,21 @@ def cohort_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return cb.cohort_retention_curve(_cohort_rows(spark, data_dir), cb.feed_last_day(raw))
 
 
+def recharge_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of users still waiting to top up again, by days since the last top-up and acquisition source."""
+    raw = read_table(spark, data_dir, "recharges")
+    return cb.recharge_survival(_cohort_rows(spark, data_dir), _profiles(spark, data_dir), cb.feed_last_day(raw))
+
+
+def cohort_late_changes(spark: SparkSession, data_dir: str, first_day: dt.date = TRAIN_DAYS[0],
+                        last_day: dt.date = TRAIN_DAYS[1]) -> DataFrame:
+    """Cohort rows that differ from what the nightly scoring saw, because rows arrived later."""
+    return late_changes.cohort_late_changes(
+        read_table(spark, data_dir, "recharges"), read_table(spark, data_dir, "offers"),
+        _events_around(spark, data_dir, first_day, last_day), read_table(spark, data_dir, "consultations"),
+        _profiles(spark, data_dir), first_day, last_day)
+
+
 def _build(spark: SparkSession, data_dir: str, first_day, last_day, label_days: int | None) -> DataFrame:
     raw = read_table(spark, data_dir, "recharges")
     return cb.build_cohort(feeds.successful_recharges(raw), raw, read_table(spark, data_dir, "offers"),
