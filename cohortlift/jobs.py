@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from cohortlift.columns import feature_roles as feature_roles_of
 from cohortlift.columns import resolve_roles
+from cohortlift.ml.explain import explain_scores as explanation_of
 from cohortlift.ml.model import CohortModel, ModelSettings, split_counts
 from cohortlift.ml.model import feature_importance as importance_of
 from cohortlift.ml.prep import feature_array, fit_fill_values, impute_median, impute_mode, one_hot_long
 from cohortlift.operators import approx, categories, drift, quality, sampling, synthetic
 from cohortlift.plans import cohort as cb
-from cohortlift.plans import conversions, feeds, late_changes, merge
+from cohortlift.plans import conversions, feeds, forecast, late_changes, merge, selection
 from cohortlift.plans import training as tr
 from cohortlift.session import is_directory, new_work_path
 from cohortlift.sources.sinks import write_partitions, write_report
@@ -468,3 +469,23 @@ def campaign_audience(spark: SparkSession, data_dir: str, pct: float = 10,
     predicted = run.model.score(tr.distinct_clean(read_table(spark, data_dir, "cohort_score")))
     ranked = tr.rank_scored(predicted.select(*KEYS, tr.SCORE), KEYS)
     return tr.top_slice(ranked, pct).orderBy("score_rank").select(*KEYS, tr.SCORE, "score_decile")
+
+
+def explain_scores(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """How much each feature raised or lowered the score of each user to score."""
+    run = tr.training_run_for(spark, data_dir, settings)
+    rows = tr.distinct_clean(read_table(spark, data_dir, "cohort_score"))
+    return explanation_of(run.model, rows, KEYS, run.roles.features)
+
+
+def forecast_campaign_volume(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """Users expected to top up again, per score decile of the held-out split and of the cohort to score."""
+    run = tr.training_run_for(spark, data_dir, settings)
+    return forecast.forecast_campaign_volume(run, tr.distinct_clean(read_table(spark, data_dir, "cohort_score")))
+
+
+def select_model(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                 settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """Compare four model types on the labelled cohort and save the best one for ``score_cohort``."""
+    model_path = model_path or new_work_path(spark, "selected_model")
+    return selection.select_model(read_table(spark, data_dir, "cohort_train"), model_path, settings=settings)

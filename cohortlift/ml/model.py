@@ -19,7 +19,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -140,21 +140,29 @@ class CohortModel:
         return CohortModel(pipeline, features, numeric, categorical, slots, fills, sources)
 
 
-def fit_model(train: DataFrame, roles: FeatureRoles, cols: CohortColumns = DEFAULT_COLUMNS,
-              settings: ModelSettings = ModelSettings()) -> CohortModel:
-    """Fit fill values, encoder and the boosted trees on the training rows only."""
-    if settings.fit_rows is not None:
-        share = settings.fit_rows / max(train.count(), 1)
-        train = train.where(F.pmod(F.xxhash64(*train.columns), F.lit(1_000_000)) < share * 1_000_000)
-    fills = fit_fill_values(train, roles, settings.exact_medians)
-    gbt = GBTClassifier(
-        featuresCol=_FEATURES, labelCol=cols.label, weightCol=_WEIGHT,
+def boosted_trees(settings: ModelSettings = ModelSettings()) -> GBTClassifier:
+    """The boosted-tree classifier, not fitted yet."""
+    return GBTClassifier(
         maxIter=settings.num_trees, stepSize=settings.learning_rate, maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_instances_per_node, maxBins=settings.max_bins,
         featureSubsetStrategy=settings.feature_subset, subsamplingRate=settings.subsampling_rate,
         seed=settings.seed, lossType="logistic", cacheNodeIds=settings.cache_node_ids,
         checkpointInterval=settings.checkpoint_interval)
-    pipeline = Pipeline(stages=[*preprocessing(fills), gbt])
+
+
+def fit_model(train: DataFrame, roles: FeatureRoles, cols: CohortColumns = DEFAULT_COLUMNS,
+              settings: ModelSettings = ModelSettings(), classifier: Estimator | None = None,
+              fills: FillValues | None = None) -> CohortModel:
+    """Fit fill values, encoder and a classifier (boosted trees, unless another one that gives
+    probabilities is named) on the training rows only.  ``fills`` are the fill values of these
+    rows, if they are known already."""
+    if settings.fit_rows is not None:
+        share = settings.fit_rows / max(train.count(), 1)
+        train = train.where(F.pmod(F.xxhash64(*train.columns), F.lit(1_000_000)) < share * 1_000_000)
+    fills = fills or fit_fill_values(train, roles, settings.exact_medians)
+    classifier = (classifier or boosted_trees(settings)).copy()
+    classifier.setParams(featuresCol=_FEATURES, labelCol=cols.label, weightCol=_WEIGHT)
+    pipeline = Pipeline(stages=[*preprocessing(fills), classifier])
     weighted = balanced_weights(train.withColumn(cols.label, F.col(cols.label).cast("double")),
                                 cols.label, _WEIGHT)
     fitted = pipeline.fit(weighted)
