@@ -74,7 +74,7 @@ def candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
     next_fits = (F.col("place") + 1 == F.size("window")) | (F.col("after") == folded(F.get("window", F.col("place") + 1)))
     last_fits = (F.col("place") == 0) | (F.col("before") == folded(F.get("window", F.col("place") - 1)))
     found = places.join(_sized(words), "word").where("at >= place").where(next_fits & last_fits).select("doc_id", F.struct(start, "window", "items").alias("one"))
-    return found.groupBy("doc_id").agg(F.collect_set("one").alias("_candidates")).withColumnRenamed("doc_id", "_doc")
+    return found.groupBy("doc_id").agg(F.collect_set("one").alias("candidates")).withColumnRenamed("doc_id", "of")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
@@ -90,27 +90,28 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10)
     """
     docs = docs.drop("n_words", "n_hit", "n_items", "items_sha256", "contaminated")
     # a null id meets its candidates too
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("doc_id")
-    texts = docs.select(key, "text")
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    texts = docs.select(key.alias("doc_id"), "text")
     windows = with_rarest_word(item_windows(benchmark.where("item_id is not null"), length), texts)
     found = candidates(texts, windows.transform(checkpointed)).transform(checkpointed)
-    joined = docs.join(_sized(found), key == F.col("_doc"), "left").withColumn("_words", split_words(F.col("text")))
+    rows = docs.select(F.struct("*").alias("doc"), key.alias("key"), split_words(F.col("text")).alias("words"))
+    joined = rows.join(_sized(found), F.col("key") == F.col("of"), "left")
 
     def stands(one: Column) -> Column:
-        return F.transform(F.slice("_words", one["start"] + 1, F.size(one["window"])), small) == one["window"]
+        return F.transform(F.slice("words", one["start"] + 1, F.size(one["window"])), small) == one["window"]
 
-    empty = F.when(F.element_at("_words", 1) == "", 1).otherwise(0) + F.when(F.element_at("_words", -1) == "", 1).otherwise(0)
-    covered = F.flatten(F.transform("_found", lambda x: F.sequence(x["start"], x["start"] + F.size(x["window"]) - 1)))
-    items = F.array_sort(F.array_distinct(F.flatten(F.transform("_found", lambda x: x["items"]))))
+    empty = F.when(F.element_at("words", 1) == "", 1).otherwise(0) + F.when(F.element_at("words", -1) == "", 1).otherwise(0)
+    covered = F.flatten(F.transform("found", lambda x: F.sequence(x["start"], x["start"] + F.size(x["window"]) - 1)))
+    items = F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda x: x["items"]))))
     return (
-        joined.withColumn("_found", F.filter("_candidates", stands))
-        .withColumns({"_items": F.coalesce(items, F.array().cast("array<string>")), "n_hit": F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long")})
+        joined.withColumn("found", F.filter("candidates", stands))
+        .withColumns({"items": F.coalesce(items, F.array().cast("array<string>")), "n_hit": F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long")})
         .select(
-            *docs.columns,
-            F.greatest(F.coalesce(F.size("_words") - empty, F.lit(0)), F.lit(0)).cast("long").alias("n_words"),
+            "doc.*",
+            F.greatest(F.coalesce(F.size("words") - empty, F.lit(0)), F.lit(0)).cast("long").alias("n_words"),
             "n_hit",
-            F.size("_items").cast("long").alias("n_items"),
-            F.sha2(F.array_join("_items", ","), 256).alias("items_sha256"),
+            F.size("items").cast("long").alias("n_items"),
+            F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
             (F.col("n_hit") > 0).alias("contaminated"),
         )
     )

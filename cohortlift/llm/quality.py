@@ -3,12 +3,13 @@
 A logistic classifier, fitted on a bounded sample of labelled documents, gives each
 text's own evidence. Evidence gathers by host and by path into posteriors: a site
 with few documents stays near the mean of what lies above it, and how near follows
-from how much sites differ. A document is judged by its evidence against the prior
-of its path.
+from how much sites differ beyond what chance makes of their documents. A document is
+judged by its evidence and what the others of its site say.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ TEXTS_AT_ONCE = 200
 #: Telling words that the classifier knows, at most, and documents that must have one.
 WORDS, LEAST_DOCUMENTS = 400, 5
 RIDGE = 1.0
+#: Bounds of the documents that a higher level counts as.
+LEAST_WEIGHT, MOST_WEIGHT = 1.0, 1e9
 BROADCAST_ROWS = 100_000
 BYTES = np.arange(256)
 CAPITAL = (BYTES >= 65) & (BYTES <= 90)
@@ -137,21 +140,45 @@ def log_odds(chance: Column) -> Column:
     return F.log(held / (1 - held))
 
 
-def site_posteriors(judged: DataFrame) -> DataFrame:
-    """Columns of each path: its prior log odds, and those of all documents.
+@dataclass
+class Priors:
+    """Mean chance of all documents, and the documents that it counts as for a host, and a
+    host's mean for a path."""
+
+    mean: float
+    host_weight: float
+    path_weight: float
+
+
+def site_counts(judged: DataFrame) -> tuple[DataFrame, Priors]:
+    """For each path: documents and the sum of their chances, its host's too; and the priors.
 
-    ``judged`` has _host, _path and _evidence. The weight of the level above, counted
-    in documents, is the one at which a beta distribution varies as hosts do.
+    ``judged`` has host, path and chance of each document. The weights follow from an analysis
+    of variance: that of single documents over that of sites, free of what single documents add
+    to the latter. Sites that differ no more than chance has it stay at the level above.
     """
-    chance = 1 / (1 + F.exp(-F.col("_evidence")))
-    paths = checkpointed(judged.select("_host", "_path", chance.alias("p")).groupBy("_host", "_path").agg(F.count("*").alias("n"), F.sum("p").alias("good")))
-    hosts = paths.groupBy("_host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
-    found = hosts.agg(F.sum("host_good") / F.sum("host_n"), F.var_pop(F.col("host_good") / F.col("host_n"))).first()
-    mean, spread = found[0] or 0.5, found[1] or 0.0
-    weight = min(max(mean * (1 - mean) / spread - 1, 1.0), 1000.0) if spread > 0 else 1000.0
-    host = (F.col("host_good") + weight * mean) / (F.col("host_n") + weight)
-    path = F.when(F.col("_path") == F.col("_host"), host).otherwise((F.col("good") + weight * host) / (F.col("n") + weight))
-    return paths.join(hosts, "_host").select("_path", log_odds(path).alias("_prior"), log_odds(F.lit(mean)).alias("_overall"))
+    paths = checkpointed(judged.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("chance").alias("good"), F.sum(F.col("chance") ** 2).alias("squares")))
+    share = F.col("good") ** 2 / F.col("n")
+    hosts = checkpointed(paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"), F.count("*").alias("paths"), F.sum("squares").alias("squares"), F.sum(share).alias("by_path"), F.sum(F.col("n") ** 2).alias("n2")))
+    by_host = F.sum(F.col("host_good") ** 2 / F.col("host_n"))
+    n, good, squares, by_path, by_host, n_paths, n_hosts, path_n2, host_n2 = hosts.agg(F.sum("host_n"), F.sum("host_good"), F.sum("squares"), F.sum("by_path"), by_host, F.sum("paths"), F.count("*"), F.sum(F.col("n2") / F.col("host_n")), F.sum(F.col("host_n") ** 2)).first()
+    if not n:
+        return paths.join(hosts.select("host", "host_n", "host_good"), "host"), Priors(0.5, 1.0, 1.0)
+    single = (squares - by_path) / (n - n_paths) if n > n_paths else math.inf
+
+    def weight(between: float, freedom: int, size: float) -> float:
+        spread = (between - freedom * single) / size if freedom and size > 1e-9 else 0.0
+        return min(max(single / spread, LEAST_WEIGHT), MOST_WEIGHT) if spread > 0 else MOST_WEIGHT
+
+    priors = Priors(good / n, weight(by_host - good**2 / n, n_hosts - 1, n - host_n2 / n), weight(by_path - by_host, n_paths - n_hosts, n - path_n2))
+    return paths.join(hosts.select("host", "host_n", "host_good"), "host"), priors
+
+
+def prior_of_others(chance: Column, priors: Priors) -> Column:
+    """The chance that a site's other documents give to one, by the columns of ``site_counts``."""
+    host = (F.col("host_good") - chance + priors.host_weight * priors.mean) / (F.col("host_n") - 1 + priors.host_weight)
+    path = (F.col("good") - chance + priors.path_weight * host) / (F.col("n") - 1 + priors.path_weight)
+    return F.when(F.col("path") == F.col("host"), host).otherwise(path)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> DataFrame:
@@ -169,18 +196,22 @@ def judge_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> Dat
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(model.evidence(part["text"]), pa.float64())], [*part.schema.names, "_evidence"])
+                evidence = model.evidence(pc.struct_field(part["doc"], "text"))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(evidence, pa.float64())], [*part.schema.names, "evidence"])
 
     def judged(table: DataFrame) -> DataFrame:
         host, path = site(F.col("source"))
-        return table.mapInArrow(weigh, with_fields(table, "_evidence double")).withColumns({"_host": host, "_path": path})
+        rows = table.select(F.struct("*").alias("doc"), host.alias("host"), path.alias("path"))
+        return rows.mapInArrow(weigh, with_fields(rows, "evidence double")).withColumn("chance", 1 / (1 + F.exp(-F.col("evidence"))))
 
-    sites = checkpointed(site_posteriors(judged(docs.select("source", "text"))))
+    sites, priors = site_counts(judged(docs.select("source", "text")))
+    sites = checkpointed(sites.drop("host", "squares"))
     few = sites.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    odds = F.col("_evidence") + F.col("_prior") - F.col("_overall")
+    prior = log_odds(prior_of_others(F.col("chance"), priors))
+    odds = F.col("evidence") + prior - log_odds(F.lit(priors.mean))
     return (
         judged(docs)
-        .join(F.broadcast(sites) if few else sites, "_path", "left")
-        .select(*docs.columns, (1 / (1 + F.exp(-odds))).alias("quality"))
+        .join(F.broadcast(sites) if few else sites, "path", "left")
+        .select("doc.*", (1 / (1 + F.exp(-odds))).alias("quality"))
         .withColumn("keep", F.col("quality") >= 0.5)
     )

@@ -34,6 +34,8 @@ BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
 #: Stretches whose items are compared at once.
 COMPARED = 1 << 14
+#: Items that the matcher gets at once, or all around one sample: it needs many times their size.
+MATCHED = 1 << 20
 
 
 @dataclass
@@ -147,6 +149,17 @@ def _repeated_windows(around: Surroundings, window: int, matcher: Matcher) -> tu
     return np.concatenate(entries), np.concatenate(lengths)
 
 
+def _by_sample(samples: np.ndarray, count: np.ndarray) -> Iterator[np.ndarray]:
+    """Places of the entries by sample, then as they come: portions of whole samples with
+    about MATCHED items."""
+    order = np.argsort(samples, kind="stable")
+    new = np.flatnonzero(np.diff(samples[order], prepend=samples[order[:1]] + np.uint64(1)))
+    portion = (np.cumsum(count[order]) - count[order])[new] // MATCHED
+    cuts = [*new[np.flatnonzero(np.diff(portion, prepend=-1))], len(order)]
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        yield order[a:b]
+
+
 def covered(windows: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """Whether each of ``length`` items lies in one of the spans."""
     change = np.bincount(windows, minlength=length + 1) - np.bincount(ends, minlength=length + 1)
@@ -219,11 +232,14 @@ def without_repeats(
         after = unpacked(table["after"], length_type)[0].astype(np.int64)
         values = unpacked(table["items"], value_type)[0]
         start = np.cumsum(before + after) - before - after
-        order = np.argsort(samples, kind="stable")
-        group = np.cumsum(np.concatenate([[False], np.diff(samples[order]) != 0]))
-        around = Surroundings(group, values, start[order], before[order], after[order])
-        entry, length = _repeated_windows(around, window, matcher)
-        entry = order[entry]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for some in _by_sample(samples, before + after):
+            count = before[some] + after[some]
+            group = np.cumsum(np.concatenate([[False], np.diff(samples[some]) != 0]))
+            around = Surroundings(group, values[spread(start[some], count)], np.cumsum(count) - count, before[some], after[some])
+            later, length = _repeated_windows(around, window, matcher)
+            found.append((some[later], length))
+        entry, length = (np.concatenate(x) for x in zip(*found, strict=True))
         row = np.repeat(np.arange(len(counts)), counts)[entry]
         begin = (places[entry] - length).astype(np.int32)
         blocks_of = table["block"].to_pylist()
