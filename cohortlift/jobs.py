@@ -23,7 +23,7 @@ from cohortlift.ml.model import feature_importance as importance_of
 from cohortlift.ml.prep import feature_array, fit_fill_values, impute_median, impute_mode, one_hot_long
 from cohortlift.operators import approx, categories, drift, quality, sampling, synthetic
 from cohortlift.plans import cohort as cb
-from cohortlift.plans import conversions, feeds, forecast, late_changes, merge, selection
+from cohortlift.plans import backtest, conversions, feeds, forecast, late_changes, merge, selection
 from cohortlift.plans import training as tr
 from cohortlift.session import is_directory, new_work_path
 from cohortlift.sources.sinks import write_partitions, write_report
@@ -39,6 +39,7 @@ from cohortlift.streaming import jobs as streams
 KEYS = ["user_id", "cohort_recharge_date"]
 TRAIN_DAYS = (dt.date(2026, 1, 5), dt.date(2026, 1, 18))
 SCORE_DAY = dt.date(2026, 1, 27)
+BACKTEST_DAYS = (dt.date(2025, 12, 30), dt.date(2026, 1, 6), dt.date(2026, 1, 13), dt.date(2026, 1, 20))
 
 
 # --------------------------------------------------------------------------- shared inputs
@@ -489,3 +490,16 @@ def select_model(spark: SparkSession, data_dir: str, model_path: str | None = No
     """Compare four model types on the labelled cohort and save the best one for ``score_cohort``."""
     model_path = model_path or new_work_path(spark, "selected_model")
     return selection.select_model(read_table(spark, data_dir, "cohort_train"), model_path, settings=settings)
+
+
+def backtest_cohort_days(spark: SparkSession, data_dir: str, days: tuple[dt.date, ...] = BACKTEST_DAYS,
+                         settings: ModelSettings = ModelSettings(), label_days: int = 7) -> DataFrame:
+    """How well the weekly scoring would have done on past days, built from the raw feeds."""
+    last_seen = read_table(spark, data_dir, "recharges").agg(F.max(F.to_date("recharge_ts"))).first()[0]
+    # until its label window has closed a day can't be judged
+    closed = [d for d in days if last_seen and d + dt.timedelta(days=label_days) <= last_seen]
+    if not closed:
+        return spark.createDataFrame([], backtest.RESULT)
+    first = backtest.training_days(min(closed), label_days)[0]
+    cohort = _build(spark, data_dir, first, max(closed), label_days).checkpoint(eager=True)
+    return backtest.backtest_cohort_days(cohort, closed, label_days, settings)
