@@ -23,8 +23,9 @@ from cohortlift.llm.bpe import byte_letters
 from cohortlift.llm.hashing import Prefix, joined_bytes, mix, word_bounds
 from cohortlift.llm.repeats import spread
 
-#: Bytes that a piece has at most, and a word; longer words are cut for scoring.
-LONGEST_PIECE, LONGEST_WORD = 6, 32
+#: Bytes that a word has at most, so that its chance can be told from 0. Longer ones are
+#: scored in parts of whole characters.
+LONGEST_WORD = 32
 #: Added to each piece's count, so that no word is impossible.
 SMOOTHING = 0.05
 #: All bytes but ASCII letters and those of other characters part words.
@@ -33,18 +34,53 @@ TEXTS_AT_ONCE = 200
 SCHEMA = "doc_id long, held_out boolean, lang_pred string, score double"
 
 
-def vocabulary_pieces(tokenizer: str) -> np.ndarray:
-    """The pieces of a byte-level tokenizer file, and all single bytes, as sorted
-    numbers: a piece's bytes with its length on top."""
+#: Pieces are looked up by a polynomial of their bytes, from the last one on.
+FACTOR = 0x9E3779B97F4A7C15
+
+
+@dataclass
+class Pieces:
+    """Sorted hashes of the pieces, and the numbers of bytes that they have."""
+
+    hashes: np.ndarray
+    sizes: list[int]
+
+
+def as_pieces(pieces: set[bytes]) -> Pieces:
+    hashes = set()
+    for piece in pieces:
+        value = 0
+        for byte in reversed(piece):
+            value = (value * FACTOR + byte + 1) % (1 << 64)
+        hashes.add(value)
+    return Pieces(np.array(sorted(hashes), np.uint64), sorted(set(map(len, pieces))))
+
+
+def vocabulary_pieces(tokenizer: str) -> Pieces:
+    """The pieces of a byte-level tokenizer file, and all single bytes."""
     with open(tokenizer, encoding="utf-8") as file:
         tokens = json.load(file)["model"]["vocab"]
     values = {letter: i for i, letter in enumerate(byte_letters())}
     pieces = {bytes([i]) for i in range(256)}
     for token in tokens:
         token = token.removesuffix("</w>")
-        if 0 < len(token) <= LONGEST_PIECE and all(x in values for x in token):
+        if 0 < len(token) <= LONGEST_WORD and all(x in values for x in token):
             pieces.add(bytes(values[x] for x in token))
-    return np.array(sorted(int.from_bytes(x, "little") | len(x) << 56 for x in pieces), np.uint64)
+    return as_pieces(pieces)
+
+
+def parts_of_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words in parts of at most LONGEST_WORD bytes, cut between characters: the word,
+    start and end of each."""
+    word, begin, found = np.arange(len(starts)), starts, []
+    while len(word):
+        stop = np.minimum(begin + LONGEST_WORD, ends[word])
+        for _ in range(3):  # a character has up to four bytes
+            stop = stop - ((stop < ends[word]) & (data[np.minimum(stop, len(data) - 1)] & 0xC0 == 0x80))
+        found.append((word, begin, stop))
+        more = stop < ends[word]
+        word, begin = word[more], stop[more]
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (word, starts, ends)
 
 
 def cut_words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,57 +89,53 @@ def cut_words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     data, offsets = joined_bytes(pc.utf8_lower(texts))
     starts, ends, of_text = word_bounds(data, offsets, NOT_LETTERS)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(of_text))
-    parts = -(-(ends - starts) // LONGEST_WORD)
-    place = spread(np.zeros(len(parts), np.int64), parts)
-    begin = np.repeat(starts, parts) + place * LONGEST_WORD
-    length = np.minimum(np.repeat(ends, parts) - begin, LONGEST_WORD)
+    word, begin, stop = parts_of_words(data, starts, ends)
+    length = stop - begin
     _, once, row = np.unique(mix(Prefix.of_bytes(data).span(begin, begin + length)), return_index=True, return_inverse=True)
     words = np.zeros((len(once), LONGEST_WORD), np.uint8)
     words[np.repeat(np.arange(len(once)), length[once]), spread(np.zeros(len(once), np.int64), length[once])] = data[spread(begin[once], length[once])]
-    return words, row, np.repeat(text, parts)
+    return words, row, text[word]
+
+
+def lengths(words: np.ndarray) -> np.ndarray:
+    return np.where(words > 0, np.arange(1, LONGEST_WORD + 1), 0).max(axis=1, initial=0)
 
 
-def find_pieces(words: np.ndarray, pieces: np.ndarray) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
+def find_pieces(words: np.ndarray, pieces: Pieces) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
     """For each end and length: the words that have a known piece there, and the piece."""
-    length = np.where(words > 0, np.arange(1, LONGEST_WORD + 1), 0).max(axis=1, initial=0)
-    found = {}
+    length, found = lengths(words), {}
     for end in range(1, int(length.max(initial=0)) + 1):
         some = np.flatnonzero(length >= end)
         value = np.zeros(len(some), np.uint64)
-        for size in range(1, min(end, LONGEST_PIECE) + 1):
-            value = value << np.uint64(8) | words[some, end - size]
-            key = value | np.uint64(size << 56)
-            at = np.minimum(np.searchsorted(pieces, key), len(pieces) - 1)
-            known = pieces[at] == key
-            found[end, size] = some[known], at[known]
+        for size in range(1, min(end, pieces.sizes[-1]) + 1):
+            value = value * np.uint64(FACTOR) + words[some, end - size] + np.uint64(1)
+            if size in pieces.sizes:
+                at = np.minimum(np.searchsorted(pieces.hashes, value), len(pieces.hashes) - 1)
+                known = pieces.hashes[at] == value
+                found[end, size] = some[known], at[known]
     return found
 
 
-def forward(found: dict, n: int, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward(found: dict, length: np.ndarray, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Summed chance of each beginning of each word, and of the whole word, for
     each language: a column of ``chances``."""
-    sums = np.zeros((LONGEST_WORD + 1, n, chances.shape[1]))
+    sums = np.zeros((LONGEST_WORD + 1, len(length), chances.shape[1]))
     sums[0] = 1
-    whole = np.ones((n, chances.shape[1]))
     for (end, size), (words, at) in found.items():
         sums[end, words] += sums[end - size, words] * chances[at]
-        if size == 1:
-            last = words
-        if size == min(end, LONGEST_PIECE):
-            whole[last] = sums[end, last]
-    return sums, whole
+    return sums, sums[length, np.arange(len(length))]
 
 
 @dataclass
 class LanguageModel:
     languages: list[str]
-    pieces: np.ndarray
+    pieces: Pieces
     chances: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[list[str], list[float]]:
         """Language and its share of the summed chances; ``und`` and 0 without a letter."""
         words, row, text = cut_words(texts)
-        _, whole = forward(find_pieces(words, self.pieces), len(words), self.chances)
+        _, whole = forward(find_pieces(words, self.pieces), lengths(words), self.chances)
         logs = np.log(np.maximum(whole, 1e-300))[row]
         total = np.stack([np.bincount(text, logs[:, i], len(texts)) for i in range(len(self.languages))], axis=1)
         shares = np.exp(total - total.max(axis=1, keepdims=True))
@@ -116,27 +148,27 @@ class LanguageModel:
         return [self.languages[b] if x else "und" for b, x in zip(best, lettered, strict=True)], np.where(lettered, score, 0.0).tolist()
 
 
-def learn(counts: dict[str, tuple[list[str], list[int]]], pieces: np.ndarray, rounds: int = 4) -> LanguageModel:
+def learn(counts: dict[str, tuple[list[str], list[int]]], pieces: Pieces, rounds: int = 4) -> LanguageModel:
     """Fit each language's piece chances to its words by expectation maximisation."""
-    columns = []
+    columns, known = [], len(pieces.hashes)
     for words, how_often in counts.values():
         rows, row, text = cut_words(pa.array(words))
         weight = np.bincount(row, np.array(how_often, float)[text], len(rows))
         found, n = find_pieces(rows, pieces), len(rows)
-        chances = np.full((len(pieces), 1), 1 / len(pieces))
-        length = np.where(rows > 0, np.arange(1, LONGEST_WORD + 1), 0).max(axis=1, initial=0)
+        chances = np.full((known, 1), 1 / known)
+        length = lengths(rows)
         for _ in range(rounds):
-            sums, whole = forward(found, n, chances)
+            sums, whole = forward(found, length, chances)
             after = np.zeros((LONGEST_WORD + 1, n))
             after[length, np.arange(n)] = 1
-            expected = np.full(len(pieces), SMOOTHING)
+            expected = np.full(known, SMOOTHING)
             for (end, size), (some, at) in reversed(found.items()):
                 share = chances[at, 0] * after[end, some]
-                expected += np.bincount(at, weight[some] * sums[end - size, some, 0] * share / np.maximum(whole[some, 0], 1e-300), len(pieces))
+                expected += np.bincount(at, weight[some] * sums[end - size, some, 0] * share / np.maximum(whole[some, 0], 1e-300), known)
                 after[end - size, some] += share
             chances = (expected / expected.sum())[:, None]
         columns.append(chances)
-    return LanguageModel(list(counts), pieces, np.concatenate(columns, axis=1) if columns else np.zeros((len(pieces), 0)))
+    return LanguageModel(list(counts), pieces, np.concatenate(columns, axis=1) if columns else np.zeros((known, 0)))
 
 
 def identify_languages(docs: DataFrame, tokenizer: str, texts_per_language: int = 1000, n_folds: int = 3, held_out_fold: int = 1) -> DataFrame:
