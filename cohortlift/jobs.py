@@ -35,6 +35,7 @@ from cohortlift.sources.tables import (
     table_path,
 )
 from cohortlift.streaming import jobs as streams
+from cohortlift.streaming import lapses
 
 KEYS = ["user_id", "cohort_recharge_date"]
 TRAIN_DAYS = (dt.date(2026, 1, 5), dt.date(2026, 1, 18))
@@ -302,6 +303,15 @@ def stream_daily_cohort_members(spark: SparkSession, data_dir: str) -> DataFrame
     return streams.read_daily_members(spark, out)
 
 
+def stream_lapsed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time that a user went 14 days without a successful top-up, and when they came back."""
+    out = new_work_path(spark, "lapsed_users")
+    source, glob = _stream_source(spark, data_dir, "recharges")
+    lapses.run_success_changes(spark, source, out, f"{out}-checkpoint/changes", file_glob=glob).awaitTermination()
+    lapses.run_user_lapses(spark, out, f"{out}-checkpoint/gaps").awaitTermination()
+    return lapses.read_lapsed_users(spark, out)
+
+
 # --------------------------------------------------------------------------- cohort exports
 
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from cohortlift.sources.sinks import write_partitions
 STATUSES = ("success", "failed", "pending", "reversed")
 RECHARGE_COLUMNS = ["recharge_id", "user_id", "recharge_ts", "recharge_date", "amount", "status",
                     "payment_method", "offer_code", "balance_after", "ingested_at"]
+#: Of two versions of a recharge, the greater by these columns is the later one (NULL lowest).
+VERSION_ORDER = ["ingested_at", "status", *[c for c in RECHARGE_COLUMNS if c not in ("ingested_at", "status", "recharge_id")]]
 
 
 # --------------------------------------------------------------------------- recharges
@@ -84,9 +86,7 @@ def current_state(clean: DataFrame) -> DataFrame:
     struct led by ``(ingested_at, status)``, computed partially before the shuffle.
     """
     distinct = clean.distinct()
-    order = F.struct("ingested_at", "status", *[c for c in RECHARGE_COLUMNS
-                                                 if c not in ("ingested_at", "status", "recharge_id")])
-    latest = distinct.groupBy("recharge_id").agg(F.max(order).alias("__v"),
+    latest = distinct.groupBy("recharge_id").agg(F.max(F.struct(*VERSION_ORDER)).alias("__v"),
                                                  F.count(F.lit(1)).alias("versions"))
     return latest.select("recharge_id", *[F.col(f"__v.{c}").alias(c) for c in RECHARGE_COLUMNS
                                           if c != "recharge_id"], "versions").select(*RECHARGE_COLUMNS, "versions")
@@ -98,10 +98,11 @@ def successful_recharges(raw: DataFrame) -> DataFrame:
 
 
 def newer_than(a: str, b: str) -> Column:
-    """Row ``a`` supersedes row ``b``: later ingest time, or same time and greater status."""
-    return ((F.col(f"{a}.ingested_at") > F.col(f"{b}.ingested_at"))
-            | ((F.col(f"{a}.ingested_at") == F.col(f"{b}.ingested_at"))
-               & (F.col(f"{a}.status") > F.col(f"{b}.status"))))
+    """Row ``a`` supersedes row ``b``, in the order that :func:`current_state` uses."""
+    def order(row: str) -> Column:
+        return F.struct(*[F.col(f"{row}.{c}") for c in VERSION_ORDER])
+
+    return order(a) > order(b)
 
 
 def merge_states(target: DataFrame, updates: DataFrame) -> DataFrame:
