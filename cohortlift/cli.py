@@ -75,11 +75,9 @@ def main(argv: list[str] | None = None) -> None:
         return
     columns = CohortColumns(args.user_column, args.date_column, args.label_column, tuple(args.ignore_column))
     if args.command == "train-and-report":
-        labelled = read_cohort(spark, args.labelled, args.format)
-        to_score = read_cohort(spark, args.to_score, args.format)
         settings = ModelSettings(num_trees=args.trees, seed=args.seed)
-        training.train_and_report(labelled, to_score, args.out, settings, args.top_percent,
-                                  test_size=args.test_size, seed=args.seed, cols=columns)
+        training.train_on_files(spark, args.labelled, args.to_score, args.out, columns, args.format, settings,
+                                args.top_percent, args.test_size, args.seed)
     else:
         cohort = read_cohort(spark, args.cohort, args.format)
         training.score_cohort(spark, args.model, cohort, out_path=args.out, cols=columns).count()

@@ -81,7 +81,7 @@ def check_scoring_columns(df: DataFrame, features: list[str] | tuple[str, ...])
     """A feature missing from the table to be scored is an error; extras are ignored."""
     missing = [f for f in features if f not in df.columns]
     if missing:
-        raise ValueError(f"cohort to score lacks model features: {missing}")
+        raise ValueError(f"cohort to score lacks columns of the model: {missing}")
 
 
 def select_output(df: DataFrame, cols: CohortColumns = DEFAULT_COLUMNS,

@@ -23,7 +23,7 @@ from cohortlift.ml.model import feature_importance as importance_of
 from cohortlift.ml.prep import feature_array, fit_fill_values, impute_median, impute_mode, one_hot_long
 from cohortlift.operators import approx, categories, drift, quality, sampling, synthetic
 from cohortlift.plans import cohort as cb
-from cohortlift.plans import backtest, conversions, feeds, forecast, late_changes, merge, selection
+from cohortlift.plans import backtest, conversions, feeds, forecast, late_changes, merge, offers, selection
 from cohortlift.plans import training as tr
 from cohortlift.session import is_directory, new_work_path
 from cohortlift.sources.sinks import write_partitions, write_report
@@ -502,6 +502,11 @@ def select_model(spark: SparkSession, data_dir: str, model_path: str | None = No
     return selection.select_model(read_table(spark, data_dir, "cohort_train"), model_path, settings=settings)
 
 
+def offer_response(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """How users with and without a coupon or promo return, among users who are equally likely to."""
+    return offers.offer_response(read_table(spark, data_dir, "cohort_train"), settings=settings)
+
+
 def backtest_cohort_days(spark: SparkSession, data_dir: str, days: tuple[dt.date, ...] = BACKTEST_DAYS,
                          settings: ModelSettings = ModelSettings(), label_days: int = 7) -> DataFrame:
     """How well the weekly scoring would have done on past days, built from the raw feeds."""

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.columns import DEFAULT_COLUMNS, CohortColumns, FeatureRoles, resolve_roles, select_output
+from cohortlift.columns import DEFAULT_COLUMNS, CohortColumns, FeatureRoles, check_scoring_columns, resolve_roles, select_output
 from cohortlift.ml.model import (
     MODEL_NAME,
     CohortModel,
@@ -32,7 +32,7 @@ from cohortlift.operators.quality import require_valid, validate_cohort
 from cohortlift.operators.sampling import stratified_split
 from cohortlift.sources.sinks import write_ordered_csv, write_report, write_scores
 from cohortlift.functions.scalar import round4
-from cohortlift.sources.tables import clean_cohort, read_table
+from cohortlift.sources.tables import clean_cohort, read_cohort, read_table
 
 SCORE = "propensity_score"
 REPORT_NAMES = ("Model_Metrics", "Feature_Importance", "Percentile_Distribution", "Test_Score_Buckets",
@@ -176,6 +176,20 @@ def train_and_report(labelled: DataFrame, to_score: DataFrame, out_dir: str,
     return ranked.select(*keys, SCORE, "score_decile")
 
 
+def train_on_files(spark: SparkSession, labelled_path: str, to_score_path: str, out_dir: str, cols: CohortColumns,
+                   fmt: str = "csv", settings: ModelSettings = ModelSettings(), top_pct: float = 10,
+                   test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """:func:`train_and_report` on cohort files with column names of their own.
+
+    Only the id, date and label columns are named, in ``cols``; every other column of the labelled
+    file is a feature.  The file to score may have its columns in any order, and more of them; if it
+    lacks a feature, the job stops before it trains.
+    """
+    labelled, to_score = read_cohort(spark, labelled_path, fmt), read_cohort(spark, to_score_path, fmt)
+    check_scoring_columns(to_score, [*cols.keys, *resolve_roles(labelled.schema, cols).features])
+    return train_and_report(labelled, to_score, out_dir, settings, top_pct, test_size=test_size, seed=seed, cols=cols)
+
+
 def top_slice(ranked: DataFrame, pct: float) -> DataFrame:
     """Rows ranked within the best ``max(1, floor(n * pct / 100))``."""
     n = ranked.agg(F.count(F.lit(1)).alias("n")).scalar()
