@@ -6,6 +6,9 @@ backoff weight can be normalised exactly. Blocks of documents ask the tables for
 the words and pairs that they hold, once for each distinct one, and then score
 each token: by its discounted pair count if the pair was seen, else by the
 preceding word's backoff weight times the token's own probability.
+
+With order 3 the same happens once more, for triples after the two words before
+a token: the pairs' probabilities are then what the triples back off to.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +34,7 @@ START, END = np.uint64(1), np.uint64(2)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 #: Bytes of one value in each packed column.
-WIDTHS = {"words": 8, "first": 8, "successors": 4, "low": 4, "high": 1, "totals": 4, "counts": 4, "contexts": 8 * (3 + DISCOUNTED)}
+WIDTHS = {"words": 8, "first": 8, "successors": 4, "low": 4, "high": 1, "totals": 4, "counts": 4, "contexts": 8 * (3 + DISCOUNTED), "lower": 8, "learned": 1}
 SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -70,6 +74,19 @@ class Tokens:
         return *np.divmod(keys, len(self.words)), counts, place
 
 
+    def triples(self, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct triples by the pairs of their first and of their last two words, given each
+        token's pair; learned count; each token's triple (-1: only the start precedes it)."""
+        scored = np.flatnonzero(self.scored)
+        later = np.flatnonzero(self.scored[scored - 1])
+        width = int(pair.max()) + 1
+        keys, found = np.unique(pair[later - 1] * width + pair[later], return_inverse=True)
+        counts = np.bincount(found[self.learned[scored[later]]], minlength=len(keys)).astype(np.uint32)
+        place = np.full(len(scored), -1)
+        place[later] = found
+        return *np.divmod(keys, width), counts, place
+
+
 def discounts(count_of_counts: np.ndarray) -> np.ndarray:
     """The factor for each pair count 0 to DISCOUNTED by Katz's form of Good-Turing;
     where the numbers of such pairs allow none, half a count is taken off."""
@@ -82,7 +99,24 @@ def discounts(count_of_counts: np.ndarray) -> np.ndarray:
     return np.append(1.0, np.where(fair, found, (r - 0.5) / r))
 
 
-def score_texts(docs: DataFrame, n_folds: int = 5, held_out_fold: int = 1) -> DataFrame:
+def backed_off(counts: np.ndarray, context: np.ndarray, facts: np.ndarray, lower: np.ndarray, lower_of_seen: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    """Katz probabilities: the discounted share of what was seen after a context, else the
+    context's weight times the ``lower`` order's probability.
+
+    ``context`` is each entry's row in ``facts``, and ``lower_of_seen`` what the lower order gives
+    to all that was seen after each context. The weights make the probabilities sum to one.
+    """
+    total, singles = facts[:, 0], facts[:, 3:]
+    freed = singles @ (np.arange(1, DISCOUNTED + 1) * (1 - factor[1:]))
+    # a context whose successors are all frequent frees nothing: one more count stands for the rest
+    more = (freed <= 0) & (total > 0)
+    total, freed = total + more, freed + more
+    weight = np.where(total > 0, freed / np.maximum(total, 1) / (1 - lower_of_seen), 1.0)
+    discounted = counts * np.where(counts <= DISCOUNTED, factor[np.minimum(counts, DISCOUNTED)], 1.0)
+    return np.where(counts > 0, discounted / np.maximum(total[context], 1), weight[context] * lower)
+
+
+def score_texts(docs: DataFrame, n_folds: int = 5, held_out_fold: int = 1, order: int = 2) -> DataFrame:
     """Score every whole text with a model of the documents outside one fold.
 
     Tokens are words between blanks, with A-Z in lower case, and one end for each
@@ -90,10 +124,13 @@ def score_texts(docs: DataFrame, n_folds: int = 5, held_out_fold: int = 1) -> Da
     ``base_score`` is that of word counts alone, with half a count added for each
     known word and one unknown. The model never gives a token a zero chance, and
     its chances after each word sum to one over the known words and one unknown.
+    ``order`` is the length of the longest word sequences counted, 2 or 3.
 
     A null text counts as empty and has the end only. A null doc_id falls into
     fold 0. Repeated rows count and are scored each. Other columns are ignored.
     """
+    if order not in (2, 3):
+        raise ValueError(f"order must be 2 or 3, not {order}")
     size = text_bytes(docs)
     blocks = by_block(docs, size, BLOCK_BYTES)
     buckets = max(1, math.ceil(size / BUCKET_BYTES))
@@ -120,6 +157,18 @@ def score_texts(docs: DataFrame, n_folds: int = 5, held_out_fold: int = 1) -> Da
         counts, _ = unpacked(table["counts"], np.uint32)
         return pa.table({"tokens": [int(counts.sum())], "known": [len(np.unique(words[counts > 0]))]})
 
+    def questions(keys: np.ndarray, context: np.ndarray, asked: np.ndarray, words: np.ndarray, lower: np.ndarray, counts: np.ndarray) -> list[tuple]:
+        """A row for each bucket: its contexts, by their ``keys``, and the words after them that are asked for."""
+        rows = []
+        columns = (context, asked, words.astype(np.uint32), (words >> np.uint64(32)).astype(np.uint8), lower, counts)
+        for bucket, parts in packed(bucket_of(keys[context]), buckets, *columns):
+            some, place = np.unique(np.frombuffer(parts[0], np.int64), return_inverse=True)
+            wanted = np.frombuffer(parts[1], bool)
+            successors = np.bincount(place[wanted], minlength=len(some)).astype(np.uint32)
+            values = [np.frombuffer(x, column.dtype)[wanted].tobytes() for x, column in zip(parts[2:], columns[2:], strict=True)]
+            rows.append((bucket, keys[some].tobytes(), successors.tobytes(), *values))
+        return rows
+
     def count_pairs(table: pa.Table, totals: pa.Table) -> pa.Table:
         names = ("bucket", "first", "successors", "low", "high", "totals", "counts")
         if not table.num_rows:
@@ -129,13 +178,8 @@ def score_texts(docs: DataFrame, n_folds: int = 5, held_out_fold: int = 1) -> Da
         first, second, counts, _ = tokens.pairs()
         words = tokens.words[second]
         rows: list[tuple] = [(-1 - table["block"][0].as_py(), None, None, None, None, known.tobytes(), None)]
-        for bucket, parts in packed(bucket_of(tokens.words[first]), buckets, first, known[second] > 0, words.astype(np.uint32), (words >> np.uint64(32)).astype(np.uint8), known[second], counts):
-            # no pair with an unknown second word was learned, so only its first word matters
-            some, place = np.unique(np.frombuffer(parts[0], np.int64), return_inverse=True)
-            asked = np.frombuffer(parts[1], bool)
-            successors = np.bincount(place[asked], minlength=len(some)).astype(np.uint32)
-            values = [np.frombuffer(x, kind)[asked].tobytes() for x, kind in zip(parts[2:], (np.uint32, np.uint8, np.uint32, np.uint32), strict=True)]
-            rows.append((bucket, tokens.words[some].tobytes(), successors.tobytes(), *values))
+        # no pair with an unknown second word was learned, so only its first word matters
+        rows += questions(tokens.words, first, known[second] > 0, words, known[second], counts)
         return _table(table["block"][0].as_py(), rows, names)
 
     def merged(table: pa.Table):
@@ -158,14 +202,18 @@ def score_texts(docs: DataFrame, n_folds: int = 5, held_out_fold: int = 1) -> Da
     def total_pairs(table: pa.Table) -> pa.Table:
         if table["bucket"][0].as_py() < 0:
             return _table(table["block"][0].as_py(), [(table["bucket"][0].as_py(), unpacked(table["totals"], np.uint32)[0].tobytes(), None)], ("bucket", "counts", "contexts"))
+        return answered(table, unpacked(table["totals"], np.uint32)[0])
+
+    def answered(table: pa.Table, lower: np.ndarray) -> pa.Table:
+        """The count of each word asked for, and the facts of each context: how often it was
+        followed, by how many words, their ``lower`` values, and how many came 1, 2, ... times."""
         context, once, place, counts, lengths = merged(table)
-        totals, _ = unpacked(table["totals"], np.uint32)
         seen = counts > 0
         of, how_often = context[once][seen], counts[seen]
         asked, asked_lengths = unpacked(table["first"], np.uint64)
         asked_words, asked_place = np.unique(asked, return_inverse=True)
         n = len(asked_words)
-        facts = [np.bincount(of, how_often, n), np.bincount(of, minlength=n), np.bincount(of, totals[once][seen], n)]
+        facts = [np.bincount(of, how_often, n), np.bincount(of, minlength=n), np.bincount(of, lower[once][seen], n)]
         facts += [np.bincount(of[how_often == r], minlength=n) for r in range(1, DISCOUNTED + 1)]
         contexts = np.stack(facts, axis=1).astype(np.float64)[asked_place]
         return pa.table(
@@ -177,37 +225,26 @@ def score_texts(docs: DataFrame, n_folds: int = 5, held_out_fold: int = 1) -> Da
             }
         )
 
-    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return pa.table({x: [] for x in ("doc_id", "held_out", "n_tokens", "n_known", "base", "backoff")})
-        table = in_order(table)
-        tokens = Tokens(table, n_folds, held_out_fold)
+    def of_pairs_in(tokens: Tokens, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's learned count; each pair's learned count and probability."""
         stats = answers["stats"][0].as_py()
-        n_tokens, n_known, seen = stats["tokens"] or 0, stats["known"] or 0, np.array(stats["seen"])
-        own = answers.filter(pa.compute.less(answers["bucket"], 0))
-        answers = answers.filter(pa.compute.greater_equal(answers["bucket"], 0))
-        known = unpacked(own["counts"], np.uint32)[0].astype(np.float64)
-        base = (known + 0.5) / (n_tokens + 0.5 * (n_known + 1))
-
-        first, second, _, place = tokens.pairs()
+        n_tokens, n_known = stats["tokens"] or 0, stats["known"] or 0
+        own = answers.filter(pc.less(answers["bucket"], 0))
+        answers = answers.filter(pc.greater_equal(answers["bucket"], 0))
+        known = unpacked(own["counts"], np.uint32)[0]
+        base = base_chances(known, n_tokens, n_known)
+        first, second, _, _ = tokens.pairs()
         counts, asked = np.zeros(len(first), np.uint32), known[second] > 0
         counts[asked] = _placed(bucket_of(tokens.words[first[asked]]), buckets, answers, "counts", np.uint32)
-        some = np.unique(first)
+        some, context = np.unique(first, return_inverse=True)
         facts = _placed(bucket_of(tokens.words[some]), buckets, answers, "contexts", np.dtype((np.float64, 3 + DISCOUNTED)))
-        factor = discounts(seen)
-        total, successors, their_tokens, singles = facts[:, 0], facts[:, 1], facts[:, 2], facts[:, 3:]
-        freed = singles @ (np.arange(1, DISCOUNTED + 1) * (1 - factor[1:]))
-        # a word whose successors are all frequent frees nothing: one more count stands for the rest
-        more = (freed <= 0) & (total > 0)
-        total, freed = total + more, freed + more
-        elsewhere = 1 - (their_tokens + 0.5 * successors) / (n_tokens + 0.5 * (n_known + 1))
-        backoff = np.where(total > 0, freed / np.maximum(total, 1) / elsewhere, 1.0)
-        at = np.searchsorted(some, first)
-        discounted = counts * np.where(counts <= DISCOUNTED, factor[np.minimum(counts, DISCOUNTED)], 1.0)
-        chance = np.where(counts > 0, discounted / np.maximum(total[at], 1), backoff[at] * base[second])
-
-        scored = tokens.scored
-        doc, ids, n = tokens.doc[scored], tokens.ids[scored], table.num_rows
+        lower_of_seen = (facts[:, 2] + 0.5 * facts[:, 1]) / (n_tokens + 0.5 * (n_known + 1))
+        return known, counts, backed_off(counts, context, facts, base[second], lower_of_seen, discounts(np.array(stats["seen"])))
+
+    def scored_rows(table: pa.Table, tokens: Tokens, stats: dict, known: np.ndarray, chance: np.ndarray) -> pa.Table:
+        """The result for a block, from the probability of each of its tokens."""
+        n_tokens, n_known = stats["tokens"] or 0, stats["known"] or 0
+        doc, ids, n = tokens.doc[tokens.scored], tokens.ids[tokens.scored], table.num_rows
         return pa.table(
             {
                 "doc_id": table["doc_id"],
@@ -215,11 +252,72 @@ def score_texts(docs: DataFrame, n_folds: int = 5, held_out_fold: int = 1) -> Da
                 "n_tokens": np.bincount(doc, minlength=n),
                 "n_known": np.bincount(doc[known[ids] > 0], minlength=n),
                 "train_tokens": np.full(n, n_tokens),
-                "base_score": np.bincount(doc, np.log10(base)[ids], n),
-                "score": np.bincount(doc, np.log10(chance)[place], n),
+                "base_score": np.bincount(doc, np.log10(base_chances(known, n_tokens, n_known))[ids], n),
+                "score": np.bincount(doc, np.log10(chance), n),
             }
         )
 
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return no_rows
+        table = in_order(table)
+        tokens = Tokens(table, n_folds, held_out_fold)
+        known, _, chance = of_pairs_in(tokens, answers)
+        return scored_rows(table, tokens, answers["stats"][0].as_py(), known, chance[tokens.pairs()[3]])
+
+    def triple_keys(tokens: Tokens) -> np.ndarray:
+        first, second, _, _ = tokens.pairs()
+        return mix(mix(tokens.words[first]) ^ tokens.words[second])
+
+    def count_triples(table: pa.Table, answers: pa.Table) -> pa.Table:
+        names = ("bucket", "first", "successors", "low", "high", "lower", "counts", "learned")
+        if not table.num_rows:
+            return _table(0, [], names)
+        tokens = tokens_of(table)
+        known, learned, chance = of_pairs_in(tokens, answers)
+        _, second, _, pair = tokens.pairs()
+        before, after, counts, _ = tokens.triples(pair)
+        # nothing was learned after a pair that wasn't, nor a triple whose last two words weren't
+        some = learned[before] > 0
+        before, after, counts = before[some], after[some], counts[some]
+        rows = [(-1 - table["block"][0].as_py(), None, None, None, None, chance.tobytes(), known.tobytes(), (learned > 0).tobytes())]
+        rows += [(*row, None) for row in questions(triple_keys(tokens), before, learned[after] > 0, tokens.words[second[after]], chance[after], counts)]
+        return _table(table["block"][0].as_py(), rows, names)
+
+    def total_triples(table: pa.Table) -> pa.Table:
+        if table["bucket"][0].as_py() < 0:
+            return table.select(["block", "bucket", "counts"]).append_column("contexts", pa.nulls(table.num_rows, pa.binary())).append_column("lower", table["lower"]).append_column("learned", table["learned"])
+        found = answered(table, unpacked(table["lower"], np.float64)[0])
+        return found.append_column("lower", pa.nulls(table.num_rows, pa.binary())).append_column("learned", pa.nulls(table.num_rows, pa.binary()))
+
+    def score_triples(table: pa.Table, answers: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return no_rows
+        table = in_order(table)
+        tokens = Tokens(table, n_folds, held_out_fold)
+        stats = answers["stats"][0].as_py()
+        own = answers.filter(pc.less(answers["bucket"], 0))
+        answers = answers.filter(pc.greater_equal(answers["bucket"], 0))
+        known, learned, of_pairs = (unpacked(own[c], kind)[0] for c, kind in (("counts", np.uint32), ("learned", bool), ("lower", np.float64)))
+        pair, keys = tokens.pairs()[3], triple_keys(tokens)
+        before, after, _, place = tokens.triples(pair)
+        chance, some = of_pairs[after], learned[before]
+        if some.any():
+            before, after = before[some], after[some]
+            counts, asked = np.zeros(len(before), np.uint32), learned[after]
+            counts[asked] = _placed(bucket_of(keys[before[asked]]), buckets, answers, "counts", np.uint32)
+            contexts, context = np.unique(before, return_inverse=True)
+            facts = _placed(bucket_of(keys[contexts]), buckets, answers, "contexts", np.dtype((np.float64, 3 + DISCOUNTED)))
+            chance[some] = backed_off(counts, context, facts, of_pairs[after], facts[:, 2], discounts(np.array(stats["seen"])))
+        # the first word of a text has the start alone before it
+        return scored_rows(table, tokens, stats, known, np.where(place < 0, of_pairs[pair], np.append(chance, 1.0)[place]))
+
+    def count_of_counts(sequences: DataFrame):
+        """How many different pairs or triples were learned once, twice and so on."""
+        seen = sequences.groupBy("bucket").applyInArrow(pair_stats, "seen array<long>")
+        return seen.agg(F.array(*[F.coalesce(F.sum(F.col("seen")[i]), F.lit(0)) for i in range(DISCOUNTED + 1)])).scalar()
+
+    no_rows = pa.table({x: [] for x in ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")})
     words = blocks.groupBy("block").applyInArrow(count_words, "block long, bucket long, words binary, counts binary")
     totals = words.groupBy("bucket").applyInArrow(total_words, "block long, bucket long, totals binary")
     pairs = (
@@ -229,15 +327,25 @@ def score_texts(docs: DataFrame, n_folds: int = 5, held_out_fold: int = 1) -> Da
     )
     answers = pairs.groupBy("bucket").applyInArrow(total_pairs, "block long, bucket long, counts binary, contexts binary")
     of_words = words.groupBy("bucket").applyInArrow(word_stats, "tokens long, known long").agg(F.struct(F.sum("tokens").alias("tokens"), F.sum("known").alias("known")))
-    of_pairs = (
-        pairs.groupBy("bucket")
-        .applyInArrow(pair_stats, "seen array<long>")
-        .agg(F.array(*[F.coalesce(F.sum(F.col("seen")[i]), F.lit(0)) for i in range(DISCOUNTED + 1)]))
-    )
-    answers = answers.withColumns({"of_words": of_words.scalar(), "seen": of_pairs.scalar()}).select(
+    answers = answers.withColumns({"of_words": of_words.scalar(), "seen": count_of_counts(pairs)}).select(
         "block", "bucket", "counts", "contexts", F.struct("of_words.tokens", "of_words.known", "seen").alias("stats")
     )
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCHEMA)
+    if order == 2:
+        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCHEMA)
+    triples = (
+        blocks.groupBy("block")
+        .cogroup(answers.groupBy("block"))
+        .applyInArrow(count_triples, "block long, bucket long, first binary, successors binary, low binary, high binary, lower binary, counts binary, learned binary")
+    )
+    answers = triples.groupBy("bucket").applyInArrow(total_triples, "block long, bucket long, counts binary, contexts binary, lower binary, learned binary")
+    answers = answers.withColumns({"of_words": of_words.scalar(), "seen": count_of_counts(triples)}).select(
+        "block", "bucket", "counts", "contexts", "lower", "learned", F.struct("of_words.tokens", "of_words.known", "seen").alias("stats")
+    )
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score_triples, SCHEMA)
+
+
+def base_chances(known: np.ndarray, n_tokens: int, n_known: int) -> np.ndarray:
+    return (known + 0.5) / (n_tokens + 0.5 * (n_known + 1))
 
 
 def _squeezed(parts: list[bytes | None], width: int) -> pa.Array:
