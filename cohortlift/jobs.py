@@ -35,11 +35,12 @@ from cohortlift.sources.tables import (
     table_path,
 )
 from cohortlift.streaming import jobs as streams
-from cohortlift.streaming import lapses
+from cohortlift.streaming import lapses, scoring
 
 KEYS = ["user_id", "cohort_recharge_date"]
 TRAIN_DAYS = (dt.date(2026, 1, 5), dt.date(2026, 1, 18))
 SCORE_DAY = dt.date(2026, 1, 27)
+LIVE_DAYS = (dt.date(2026, 1, 26), dt.date(2026, 1, 31))
 BACKTEST_DAYS = (dt.date(2025, 12, 30), dt.date(2026, 1, 6), dt.date(2026, 1, 13), dt.date(2026, 1, 20))
 
 
@@ -176,8 +177,13 @@ def cohort_late_changes(spark: SparkSession, data_dir: str, first_day: dt.date =
 
 
 def _build(spark: SparkSession, data_dir: str, first_day, last_day, label_days: int | None) -> DataFrame:
-    raw = read_table(spark, data_dir, "recharges")
-    return cb.build_cohort(feeds.successful_recharges(raw), raw, read_table(spark, data_dir, "offers"),
+    return _cohort_of(spark, data_dir, _success(spark, data_dir), first_day, last_day, label_days)
+
+
+def _cohort_of(spark: SparkSession, data_dir: str, success: DataFrame, first_day, last_day,
+               label_days: int | None) -> DataFrame:
+    """The cohort rows that these successful top-ups make, with features from the other feeds."""
+    return cb.build_cohort(success, read_table(spark, data_dir, "recharges"), read_table(spark, data_dir, "offers"),
                            _events_around(spark, data_dir, first_day, last_day),
                            read_table(spark, data_dir, "consultations"), _profiles(spark, data_dir),
                            first_day, last_day, label_days)
@@ -312,6 +318,25 @@ def stream_lapsed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return lapses.read_lapsed_users(spark, out)
 
 
+def stream_score_rechargers(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                            first_day: dt.date = LIVE_DAYS[0], last_day: dt.date = LIVE_DAYS[1],
+                            settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """Users scored as their top-ups arrive, with the model saved at ``model_path``; without one,
+    :func:`score_built_cohort` trains it first, on days whose labels end before ``first_day``."""
+    out = new_work_path(spark, "live_scores")
+    if model_path is None:
+        score_built_cohort(spark, data_dir, f"{out}-training", settings)
+        model_path = f"{out}-training/model"
+
+    def build_rows(success: DataFrame) -> DataFrame:
+        return _cohort_of(spark, data_dir, success, first_day, last_day, None)
+
+    source, glob = _stream_source(spark, data_dir, "recharges")
+    scoring.run_live_scores(spark, source, out, f"{out}-checkpoint", CohortModel.load(spark, model_path), build_rows,
+                            first_day, last_day, file_glob=glob).awaitTermination()
+    return scoring.read_live_scores(spark, out)
+
+
 # --------------------------------------------------------------------------- cohort exports
 
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,16 @@ def current_state(clean: DataFrame) -> DataFrame:
                                           if c != "recharge_id"], "versions").select(*RECHARGE_COLUMNS, "versions")
 
 
+def latest_versions(feed: DataFrame, *more: Column) -> DataFrame:
+    """Per ``recharge_id``, its latest valid version (``latest``, NULL without one) and all users that
+    its rows name, since a correction may name another one and the earlier must hear of it; with
+    ``more`` aggregates.  One aggregation without joins, so ``feed`` may be a stream."""
+    rows = feed.withColumns({"valid": recharge_problems(feed).isNull(), "status": norm_text("status"),
+                             "recharge_date": F.to_date("recharge_ts")})
+    return rows.groupBy("recharge_id").agg(F.max(F.when(F.col("valid"), F.struct(*VERSION_ORDER))).alias("latest"),
+                                           F.collect_set("user_id").alias("users"), *more)
+
+
 def successful_recharges(raw: DataFrame) -> DataFrame:
     """Current states whose status is success."""
     return recharge_state(raw).where(F.col("status") == "success")

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 # Settings every job of this library assumes: ANSI arithmetic stays on, wall-clock
 # timestamps are read without a zone shift, adaptive execution re-plans joins and
 # coalesces small shuffles at run time, and skewed join partitions are split.
+# Streams keep a row per top-up: RocksDB holds them on disk, not on the executors' heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -30,8 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cohortlift.plans.feeds import VERSION_ORDER, recharge_problems
-from cohortlift.functions.scalar import norm_text
+from cohortlift.plans.feeds import latest_versions
 from cohortlift.session import is_directory
 from cohortlift.sources.sinks import write_partitions
 from cohortlift.sources.tables import RECHARGES_SCHEMA
@@ -50,12 +49,7 @@ def run_success_changes(spark: SparkSession, source_dir: str, out_dir: str, chec
                         available_now: bool = True) -> StreamingQuery:
     """Pass on which top-ups of which users succeeded, and corrections of it."""
     stream = read_stream(spark, source_dir, RECHARGES_SCHEMA, file_glob, max_files_per_trigger)
-    row = stream.withColumns({"valid": recharge_problems(stream).isNull(), "status": norm_text("status"),
-                              "recharge_date": F.to_date("recharge_ts")})
-    latest = row.groupBy("recharge_id").agg(
-        F.max(F.when(F.col("valid"), F.struct(*VERSION_ORDER))).alias("latest"),
-        # a correction may name another user: the earlier one must hear of it, too
-        F.collect_set("user_id").alias("users"), F.max("recharge_ts").alias("feed_time"))
+    latest = latest_versions(stream, F.max("recharge_ts").alias("feed_time"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = (F.col("latest.status") == "success") & (F.col("latest.user_id") == F.col("user_id"))
