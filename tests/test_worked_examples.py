@@ -64,3 +64,59 @@ def test_a_cohort_may_hold_top_ups_before_signup(spark):
     export = spark.createDataFrame(rows, KEYS + ", recharge_amount_on_day double, days_since_signup long, sessions_last_7d long, future_recharged long")
     assert sorted((r.user_id, r.reason) for r in quality.validate_cohort(export).collect()) == [
         (2, "negative_value"), (3, "negative_value"), (4, "bad_label")]
+
+
+def recharges(spark, rows):
+    """Made-up successful top-ups: id, user, time, amount, balance after it, offer code."""
+    table = spark.createDataFrame(rows, "recharge_id long, user_id long, recharge_ts string, amount double, balance_after double, offer_code string")
+    return table.withColumns({"recharge_ts": F.col("recharge_ts").cast("timestamp_ntz"), "recharge_date": F.to_date("recharge_ts"), "status": F.lit("success")})
+
+
+def test_recharge_features_of_the_day_and_of_earlier_days(spark):
+    feed = recharges(spark, [
+        (1, 1, "2026-01-08 09:00:00", 10.0, 1.0, None), (2, 1, "2026-01-08 23:59:59", 5.0, 2.0, "C"),
+        (3, 1, "2026-01-10 09:00:00", 7.0, 3.0, "P"), (5, 1, "2026-01-10 12:00:00", None, None, "gone"),
+        (4, 1, "2026-01-10 12:00:00", 1.0, 9.0, None), (6, 2, "2026-01-10 00:00:00", None, 4.0, None)])
+    offers = spark.createDataFrame([("C", "coupon"), ("P", "promo")], "offer_code string, offer_type string")
+    found = {(r[0], r[1].day): tuple(r)[2:] for r in cohort.cohort_recharge_features(feed, offers).collect()}
+    # of two top-ups at the day's last instant, the greater id gives the balance, even a missing one
+    assert found == {(1, 8): (15.0, 2, 2.0, 0, 0.0, 1, 0), (1, 10): (8.0, 3, None, 2, 15.0, 0, 1), (2, 10): (None, 1, 4.0, 0, 0.0, 0, 0)}
+
+
+def test_repeat_rates_wait_for_their_windows(spark):
+    days = {1: [1, 8], 2: [1, 9], 3: [1], 4: [8]}
+    rows = spark.createDataFrame([(u, dt.date(2026, 1, d)) for u, ds in days.items() for d in ds], KEYS)
+    found = {r.cohort_recharge_date.day: tuple(r)[1:] for r in cohort.cohort_repeat_rates(rows, F.lit(dt.date(2026, 1, 15))).collect()}
+    assert found == {1: (3, 1, 2, 2, 1 / 3, 2 / 3, None), 8: (2, 0, 0, 0, 0.0, None, None), 9: (1, 0, 0, 0, None, None, None)}
+
+
+def test_profiles_take_the_usual_spelling(spark):
+    users = spark.createDataFrame([
+        (1, "2026-01-09 23:00:00", " india", "ios", " Tier 1 ", True, "X"), (2, "2026-01-12 00:00:00", "India", "iOS", None, False, None),
+        (3, "2026-01-01 00:00:00", "India ", "iOS", "Tier 2", None, "lost"), (4, "2026-01-01 00:00:00", None, "IOS", "Tier 2", True, "X")],
+        "user_id long, signup_ts string, country string, device_type string, city_tier string, push_enabled boolean, campaign_code string")
+    campaigns = spark.createDataFrame([("X", "Ads", "Winter")], "campaign_code string, acquisition_source string, campaign_group string")
+    profiles = feeds.load_user_profiles(users.withColumn("signup_ts", F.col("signup_ts").cast("timestamp_ntz")), campaigns)
+    keys = spark.createDataFrame([(i, DAY) for i in range(1, 6)], KEYS)
+    found = {r.user_id: tuple(r)[2:] for r in cohort.cohort_profile_features(keys, profiles).collect()}
+    assert found == {1: (1, 1, "India", "iOS", "Ads", "Winter", "Tier 1"), 2: (-2, 0, "India", "iOS", "Organic", "Unmapped", None),
+                     3: (9, None, "India", "iOS", None, "Unmapped", "Tier 2"), 4: (9, 1, None, "iOS", "Ads", "Winter", "Tier 2"),
+                     5: (None,) * 7}
+
+
+def test_arrivals_summaries_and_daily_totals(spark):
+    feed = recharges(spark, [(1, 1, "2026-01-08 23:00:00", 10.0, None, None), (2, 1, "2026-01-09 01:00:00", 5.0, None, None),
+                             (3, 2, "2026-01-08 10:00:00", 2.0, None, None), (4, 3, "2026-01-08 10:00:00", None, None, None)])
+    late = feed.withColumn("ingested_at", F.col("recharge_ts") + F.when(F.col("recharge_id") == 3, F.expr("INTERVAL '3601.5' SECOND")).otherwise(F.expr("INTERVAL '3600' SECOND")))
+    clicks = events(spark, [(1, 1, "2026-01-08 10:00:00", "x", "s")] * 2).withColumn("received_at", F.col("event_ts") - F.expr("INTERVAL 500 MILLISECONDS"))
+    found = {(r.feed, r.arrival_date.day): tuple(r)[2:] for r in feeds.late_arrival_report(late, clicks).collect()}
+    # exactly an hour is not late yet; copies count, and a clock that runs ahead gives a negative delay
+    assert found == {("recharges", 9): (2, 0, 3600), ("recharges", 8): (2, 1, 3601), ("app_events", 8): (2, 0, -1)}
+
+    states = feed.withColumn("status", F.when(F.col("recharge_id") == 2, "failed").when(F.col("recharge_id") == 3, "pending").otherwise("success"))
+    summary = {r.user_id: (r.successful, r.failed, r.amount, r.active_days, r.last_success_ts and r.last_success_ts.hour) for r in feeds.user_recharge_summary(states).collect()}
+    assert summary == {1: (1, 1, 10.0, 1, 23), 2: (0, 0, 0.0, 0, None), 3: (1, 0, 0.0, 1, 10)}
+
+    profiles = spark.createDataFrame([(1, "India"), (2, "India")], "user_id long, country string")
+    totals = {(r.recharge_date.day, r.country): tuple(r)[2:] for r in feeds.daily_recharge_totals(feed, profiles).collect()}
+    assert totals == {(8, "India"): (2, 2, 12.0), (9, "India"): (1, 1, 5.0), (8, None): (1, 1, None)}
