@@ -160,6 +160,8 @@ def score_texts(docs: DataFrame, n_folds: int = 5, held_out_fold: int = 1, order
     def questions(keys: np.ndarray, context: np.ndarray, asked: np.ndarray, words: np.ndarray, lower: np.ndarray, counts: np.ndarray) -> list[tuple]:
         """A row for each bucket: its contexts, by their ``keys``, and the words after them that are asked for."""
         rows = []
+        # the hashes' upper 40 bits ascend after each context, and what wasn't learned here is 0: both take less space
+        words, lower = words >> np.uint64(24), lower * (counts > 0)
         columns = (context, asked, words.astype(np.uint32), (words >> np.uint64(32)).astype(np.uint8), lower, counts)
         for bucket, parts in packed(bucket_of(keys[context]), buckets, *columns):
             some, place = np.unique(np.frombuffer(parts[0], np.int64), return_inverse=True)
@@ -210,10 +212,13 @@ def score_texts(docs: DataFrame, n_folds: int = 5, held_out_fold: int = 1, order
         context, once, place, counts, lengths = merged(table)
         seen = counts > 0
         of, how_often = context[once][seen], counts[seen]
+        # only blocks that learned a pair send its lower value, and all of them the same
+        lower_of = np.zeros(len(counts), lower.dtype)
+        np.maximum.at(lower_of, place, lower)
         asked, asked_lengths = unpacked(table["first"], np.uint64)
         asked_words, asked_place = np.unique(asked, return_inverse=True)
         n = len(asked_words)
-        facts = [np.bincount(of, how_often, n), np.bincount(of, minlength=n), np.bincount(of, lower[once][seen], n)]
+        facts = [np.bincount(of, how_often, n), np.bincount(of, minlength=n), np.bincount(of, lower_of[seen], n)]
         facts += [np.bincount(of[how_often == r], minlength=n) for r in range(1, DISCOUNTED + 1)]
         contexts = np.stack(facts, axis=1).astype(np.float64)[asked_place]
         return pa.table(
