@@ -15,6 +15,7 @@ No Python UDF is involved: preprocessing and scoring run in the JVM.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -35,6 +36,8 @@ from cohortlift.operators.sampling import balanced_weights
 MODEL_NAME = "Spark MLlib GBTClassifier"
 _FEATURES = "__features"
 _WEIGHT = "__weight"
+#: Training rows of a partition: fewer aren't worth a task of their own, more take too much memory.
+FEWEST_ROWS, MOST_ROWS = 10_000, 500_000
 
 
 @dataclass(frozen=True)
@@ -150,6 +153,24 @@ def boosted_trees(settings: ModelSettings = ModelSettings()) -> GBTClassifier:
         checkpointInterval=settings.checkpoint_interval)
 
 
+def fit_partitions(rows: int, cores: int) -> int:
+    """How many partitions to train on: as many as there are cores, fewer for few rows, and a
+    multiple of the cores for very many."""
+    return max(1, min(math.ceil(rows / FEWEST_ROWS), cores * math.ceil(rows / (cores * MOST_ROWS))))
+
+
+def dealt_for_fit(train: DataFrame) -> DataFrame:
+    """The same rows, evenly dealt over :func:`fit_partitions`.
+
+    Every level of every tree is a pass over all partitions, and each of them sends its own
+    statistics of all features.  So their number, more than that of the rows, sets the time of a
+    fit.  Rows are dealt and ordered by their hash, so equal tables give equal models.
+    """
+    n = fit_partitions(train.count(), train.sparkSession.sparkContext.defaultParallelism)
+    place = F.xxhash64(*[F.col(_ident(c)) for c in train.columns])
+    return train.withColumn("__place", place).repartition(n, "__place").sortWithinPartitions("__place").drop("__place")
+
+
 def fit_model(train: DataFrame, roles: FeatureRoles, cols: CohortColumns = DEFAULT_COLUMNS,
               settings: ModelSettings = ModelSettings(), classifier: Estimator | None = None,
               fills: FillValues | None = None) -> CohortModel:
@@ -165,7 +186,11 @@ def fit_model(train: DataFrame, roles: FeatureRoles, cols: CohortColumns = DEFAU
     pipeline = Pipeline(stages=[*preprocessing(fills), classifier])
     weighted = balanced_weights(train.withColumn(cols.label, F.col(cols.label).cast("double")),
                                 cols.label, _WEIGHT)
-    fitted = pipeline.fit(weighted)
+    dealt = dealt_for_fit(weighted).persist()
+    try:
+        fitted = pipeline.fit(dealt)
+    finally:
+        dealt.unpersist()
     kept_numeric = fills.numeric_features
     features = [f for f in roles.features if f in kept_numeric or f in roles.categorical]
     fill_text = {**{f: repr(v) for f, v in fills.numeric.items()},

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlift import jobs
-from cohortlift.ml.model import CohortModel, split_counts
+from cohortlift.ml.model import CohortModel, dealt_for_fit, fit_partitions, split_counts
 from cohortlift.plans import training as tr
 from cohortlift.session import new_work_path
 from cohortlift.sources.tables import read_table
@@ -60,3 +60,14 @@ def test_scoring_without_keys_returns_score_and_decile(spark, sf001, run):
     rows = read_table(spark, sf001, "cohort_score").drop("user_id", "cohort_recharge_date")
     out = tr.score_cohort(spark, path, rows)
     assert out.columns == ["propensity_score", "score_decile"]
+
+
+def test_trees_are_fitted_on_few_even_partitions(spark):
+    assert [fit_partitions(n, 8) for n in (0, 5_000, 30_000, 1_000_000, 9_000_000)] == [1, 1, 3, 8, 24]
+    rows = spark.range(30_000).selectExpr("id", "id % 7 AS `a.b`").repartition(200)
+    dealt = dealt_for_fit(rows)
+    parts = dealt.rdd.glom().map(len).collect()
+    assert len(parts) == 3 and min(parts) > 9_000
+    assert dealt.exceptAll(rows).isEmpty() and dealt.count() == 30_000
+    # however the rows come, the trees see them in one order
+    assert dealt.collect() == dealt_for_fit(rows.repartition(5)).collect()
