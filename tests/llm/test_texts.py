@@ -285,9 +285,9 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, tile):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r for r in near_duplicates.near_duplicates(docs, representatives=None).collect()}
     assert {i: (first[i], len(links[first[i]]), group[i]) for i, _ in rows} == {i: (r.class_id, r.n_links, r.group_id) for i, r in found.items()}
-    # compared with a few representatives, they form the same groups
+    # first compared with a few representatives, they have the same links and groups
     found = near_duplicates.near_duplicates(docs).collect()
-    assert {r.doc_id: (r.class_id, r.group_id) for r in found} == {i: (first[i], group[i]) for i, _ in rows}
+    assert {r.doc_id: (r.class_id, r.n_links, r.group_id) for r in found} == {i: (first[i], len(links[first[i]]), group[i]) for i, _ in rows}
 
 
 def test_few_comparisons_keep_similar_texts_together(spark):
@@ -297,9 +297,9 @@ def test_few_comparisons_keep_similar_texts_together(spark):
     pairs = [(i, j) for i, others in links.items() for j in others]
     assert sum(found[i].group_id == found[j].group_id for i, j in pairs) > 0.99 * len(pairs)
     assert all(group[i] <= r.group_id for i, r in found.items())
-    # each class meets three others in each of its bands at most, however many are similar
-    bands, _ = near_duplicates.bands_and_rows(0.8, 0.999)
-    assert sum(found[i].n_links for i in links) / 2 <= 3 * bands * len(links)
+    # links between texts that represent no band count too
+    assert sum(found[i].n_links for i in links) / 2 > 0.99 * len(pairs) / 2
+    assert all(found[i].n_links <= len(others) for i, others in links.items())
 
 
 def test_copies_under_missing_and_repeated_ids(spark):
