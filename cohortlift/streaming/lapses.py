@@ -5,13 +5,13 @@ it holds and not what came before it:
 
 1. ``run_success_changes`` keeps the latest version of every top-up and passes on,
    for each user concerned, when the top-up succeeded, or that it doesn't count;
-2. ``run_user_lapses`` keeps each user's successful top-ups and passes on the gaps
-   between them that are longer than the allowed wait, open ones included.
+2. ``run_user_lapses`` keeps what it heard of each user's top-ups and passes on the gaps
+   between successful ones that are longer than the allowed wait, open ones included.
 
 A gap becomes a lapse when the feed's own time passes its end.  That needs no
 further row of the user: ``read_lapsed_users`` compares all gaps with the latest
 top-up time of the feed.  No watermark is set, so a row counts however late it is.
-State grows with the number of top-ups, as any of them may still be corrected.
+State grows with the number of top-ups and corrections, as any of them may still be corrected.
 
 Layout under the output folder: ``changes/`` (from the first stream to the second),
 ``clock/`` (latest top-up time of each micro-batch) and ``gaps/`` (versions of each
@@ -21,14 +21,10 @@ gap, by the day on which it becomes a lapse).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from itertools import zip_longest
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortlift.plans.feeds import latest_versions
 from cohortlift.session import is_directory
@@ -38,10 +34,7 @@ from cohortlift.streaming.runner import read_if_exists, read_stream, start
 
 WAIT = dt.timedelta(days=14)
 CHANGE_SCHEMA = "user_id long, recharge_id long, recharge_ts timestamp_ntz, version long"
-_FOUND = "user_id long, last_recharge_ts timestamp_ntz, returned_at timestamp_ntz, withdrawn boolean"
-GAP_SCHEMA = f"{_FOUND}, version long, lapse_date date"
-#: Per top-up of a user: its id, the version that is known, and its time in microseconds (null: it doesn't count).
-_KNOWN = "recharge_ids array<long>, versions array<long>, times array<long>"
+GAP_SCHEMA = "user_id long, last_recharge_ts timestamp_ntz, returned_at timestamp_ntz, withdrawn boolean, version long, lapse_date date"
 
 
 def run_success_changes(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_path: str,
@@ -62,10 +55,25 @@ def run_success_changes(spark: SparkSession, source_dir: str, out_dir: str, chec
     return start(latest, handle, checkpoint_path, available_now=available_now, output_mode="update")
 
 
-def gaps_of(times: list[int], wait: int) -> dict[int, int | None]:
-    """Each time that no other follows within ``wait`` (inclusive), with the next one, if any."""
-    times = sorted(set(times))
-    return {a: b for a, b in zip_longest(times, times[1:]) if b is None or b > a + wait}
+def changed_gaps(users: DataFrame, wait: dt.timedelta) -> DataFrame:
+    """The gaps that the latest micro-batch opened, closed or took away (``withdrawn``).
+
+    ``users`` has for each user all ``changes`` so far, with the time ``seen`` of the micro-batch
+    that brought them, and the ``newest`` of these times.
+    """
+    known = F.struct("version", "seen", "recharge_ts")
+    # versions may come in any order, and again after a restart
+    states = users.select("user_id", "newest", F.inline("changes")).groupBy("user_id", "recharge_id").agg(
+        F.max(known).alias("now"), F.max(F.when(F.col("seen") < F.col("newest"), known)).alias("before"))
+    times = states.select("user_id", F.inline(F.array(
+        F.struct(F.lit(True).alias("is_now"), F.col("now.recharge_ts").alias("t")),
+        F.struct(F.lit(False).alias("is_now"), F.col("before.recharge_ts").alias("t"))))).where("t is not null").distinct()
+    following = F.lead("t").over(Window.partitionBy("user_id", "is_now").orderBy("t"))
+    gaps = times.withColumn("back", following).where(F.col("back").isNull() | (F.col("back") > F.col("t") + F.lit(wait)))
+    both = gaps.groupBy("user_id", "t").agg(*[F.max(F.when(F.col("is_now") == side, F.struct("back"))).alias(name)
+                                              for name, side in (("now", True), ("before", False))])
+    return both.where(~F.col("now").eqNullSafe(F.col("before"))).select(
+        "user_id", F.col("t").alias("last_recharge_ts"), F.col("now.back").alias("returned_at"), F.col("now").isNull().alias("withdrawn"))
 
 
 def run_user_lapses(spark: SparkSession, out_dir: str, checkpoint_path: str, wait: dt.timedelta = WAIT,
@@ -73,35 +81,16 @@ def run_user_lapses(spark: SparkSession, out_dir: str, checkpoint_path: str, wai
     """Keep the gaps of every user current from what :func:`run_success_changes` passes on."""
     if not is_directory(spark, f"{out_dir}/changes"):
         spark.createDataFrame([], CHANGE_SCHEMA).write.mode("append").parquet(f"{out_dir}/changes")
-    micros = wait // dt.timedelta(microseconds=1)
-
-    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = {i: (v, t) for i, v, t in zip(*state.get, strict=True)} if state.exists else {}
-        before = gaps_of([t for _, t in known.values() if t is not None], micros)
-        for part in parts:
-            times = part["recharge_ts"].astype("datetime64[us]")
-            for i, v, t, none in zip(part["recharge_id"], part["version"], times.astype("int64"), times.isna(), strict=True):
-                # versions may come in any order, and again after a restart
-                if int(i) not in known or known[int(i)][0] <= v:
-                    known[int(i)] = (int(v), None if none else int(t))
-        state.update(([*known], [v for v, _ in known.values()], [t for _, t in known.values()]))
-        after = gaps_of([t for _, t in known.values() if t is not None], micros)
-        rows = [(t, back, False) for t, back in after.items() if t not in before or before[t] != back]
-        rows += [(t, None, True) for t in before.keys() - after.keys()]
-        yield pd.DataFrame({
-            "user_id": pd.Series([key[0]] * len(rows), dtype="int64"),
-            "last_recharge_ts": pd.Series([t for t, _, _ in rows], dtype="Int64").astype("datetime64[us]"),
-            "returned_at": pd.Series([pd.NaT if b is None else pd.Timestamp(b, unit="us") for _, b, _ in rows], dtype="datetime64[us]"),
-            "withdrawn": pd.Series([w for _, _, w in rows], dtype="bool")})
-
     changes = read_stream(spark, f"{out_dir}/changes", CHANGE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    gaps = changes.groupBy("user_id").applyInPandasWithState(update, _FOUND, _KNOWN, "update", GroupStateTimeout.NoTimeout)
+    # in a stream, the current time is that of the micro-batch, also if it is run again
+    users = changes.withColumn("seen", F.current_timestamp()).groupBy("user_id").agg(
+        F.collect_list(F.struct("recharge_id", "version", "seen", "recharge_ts")).alias("changes"), F.max("seen").alias("newest"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumns({"version": F.lit(batch_id).cast("long"), "lapse_date": F.to_date(F.col("last_recharge_ts") + F.lit(wait))})
+        rows = changed_gaps(batch, wait).withColumns({"version": F.lit(batch_id).cast("long"), "lapse_date": F.to_date(F.col("last_recharge_ts") + F.lit(wait))})
         write_partitions(rows, f"{out_dir}/gaps", "lapse_date", "user_id", mode="append")
 
-    return start(gaps, handle, checkpoint_path, available_now=available_now, output_mode="update")
+    return start(users, handle, checkpoint_path, available_now=available_now, output_mode="update")
 
 
 def read_lapsed_users(spark: SparkSession, out_dir: str, since: dt.date | None = None, wait: dt.timedelta = WAIT) -> DataFrame:

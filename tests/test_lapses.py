@@ -59,3 +59,16 @@ def test_an_empty_feed_has_no_lapses(spark):
     spark.createDataFrame([], RECHARGES_SCHEMA).write.parquet(f"{root}/feed")
     process(spark, root)
     assert found(spark, root) == []
+
+
+def test_only_changed_gaps_are_passed_on_without_python_per_user(spark):
+    # made-up changes: (recharge, version, day on which it was seen, days after the start)
+    known = [(1, 0, 1, 0), (2, 0, 1, 20), (3, 0, 1, 60), (2, 2, 2, 30), (2, 1, 2, 5), (4, 1, 2, 70)]
+    at = [(i, v, START + dt.timedelta(days=seen), START + dt.timedelta(days=day)) for i, v, seen, day in known]
+    users = spark.createDataFrame([(7, at, START + dt.timedelta(days=2))], "user_id long, changes array<struct<recharge_id long, version long, "
+                                  "seen timestamp_ntz, recharge_ts timestamp_ntz>>, newest timestamp_ntz")
+    gaps = lapses.changed_gaps(users, lapses.WAIT)
+    assert "Python" not in gaps._jdf.queryExecution().toString() and "Pandas" not in gaps._jdf.queryExecution().toString()
+    day = lambda x: None if x is None else (x - START).days
+    assert sorted((day(r.last_recharge_ts), day(r.returned_at), r.withdrawn) for r in gaps.collect()) == [
+        (0, 30, False), (20, None, True), (30, 60, False), (60, None, True), (70, None, False)]
