@@ -302,6 +302,12 @@ def test_few_comparisons_keep_similar_texts_together(spark):
     assert all(found[i].n_links <= len(others) for i, others in links.items())
 
 
+def test_one_of_each_group_stays_whatever_represents_a_band(spark):
+    rows, _, links, group = similar_texts(300, [0, 1, 3, 5, 8])
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"), representatives=1)
+    assert {r.doc_id for r in kept.collect()} == set(group.values())
+
+
 def test_copies_under_missing_and_repeated_ids(spark):
     one, other, third = (" ".join(f"{x}{i}" for i in range(100)) for x in "abc")
     rows = [(1, one), (1, one), (2, one + " more"), (2, other), (None, one), (None, third), (None, third + " more"), (None, " \t"), (3, None), (3, "")]
