@@ -237,7 +237,8 @@ def saved_nodes(tree: Tree, layout: Layout) -> list[tuple]:
 
 
 def blocks_of(rows: DataFrame, layout: Layout) -> RDD:
-    """The rows (label, weight, features) as blocks, before the first tree."""
+    """The rows (label, weight, features) as blocks, before the first tree, in no more partitions than
+    there are cores: a task reads its blocks one by one, and every pass pays for starting its tasks."""
 
     def block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         parts = []
@@ -269,7 +270,8 @@ def blocks_of(rows: DataFrame, layout: Layout) -> RDD:
             yield block(held)
 
     slots = rows.select("label", "weight", vector_to_array("features").alias("features"))
-    return slots.mapInArrow(blocks, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    packed = slots.mapInArrow(blocks, "block binary").rdd.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    return packed.map(lambda row: pickle.loads(row.block))
 
 
 class BoostedTrees(GBTClassifier):
