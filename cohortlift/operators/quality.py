@@ -30,14 +30,11 @@ def validate_cohort(df: DataFrame, cols: CohortColumns = DEFAULT_COLUMNS) -> Dat
     Rules: null_user_id, null_cohort_date, bad_label (null or not 0/1),
     duplicate_key (another distinct row has the same key), negative_value.
     """
-    distinct = df.distinct()
     uid, day, label = F.col(cols.user_id), F.col(cols.cohort_date), F.col(cols.label)
-    key_rows = F.count(F.lit(1)).over(Window.partitionBy(cols.user_id, cols.cohort_date))
     checks = [
         ("null_user_id", uid.isNull()),
         ("null_cohort_date", day.isNull()),
         ("bad_label", label.isNull() | ~label.isin(0, 1)),
-        ("duplicate_key", uid.isNotNull() & day.isNotNull() & (F.col("__key_rows") > 1)),
     ]
     negatives = [F.col(c) < 0 for c in non_negative_columns(df.columns)]
     if negatives:
@@ -45,10 +42,13 @@ def validate_cohort(df: DataFrame, cols: CohortColumns = DEFAULT_COLUMNS) -> Dat
         for cond in negatives[1:]:
             any_negative = any_negative | cond
         checks.append(("negative_value", F.coalesce(any_negative, F.lit(False))))
-    flagged = distinct.withColumn("__key_rows", key_rows).select(
-        uid.alias("user_id"), day.alias("cohort_recharge_date"),
-        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks]).alias("__r"))
-    return (flagged.select("user_id", "cohort_recharge_date", F.explode("__r").alias("reason"))
+    found = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks])
+    # only keys and reasons are dealt out to count the rows of a key
+    flagged = df.distinct().select(uid.alias("user_id"), day.alias("cohort_recharge_date"), found.alias("__r"))
+    key_rows = F.count(F.lit(1)).over(Window.partitionBy("user_id", "cohort_recharge_date"))
+    repeated = F.col("user_id").isNotNull() & F.col("cohort_recharge_date").isNotNull() & (F.col("__n") > 1)
+    reasons = F.concat("__r", F.array(F.when(repeated, F.lit("duplicate_key"))))
+    return (flagged.withColumn("__n", key_rows).select("user_id", "cohort_recharge_date", F.explode(reasons).alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
