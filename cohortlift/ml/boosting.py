@@ -30,6 +30,8 @@ from cohortlift.session import new_work_path
 
 #: Rows of a block, about.
 BLOCK_ROWS = 50_000
+#: Blocks are stored anew after so many trees; until then, each pass adds the trees since.  Storing costs more than a pass.
+KEPT_EVERY = 2
 #: Up to so many partitions send their sums straight to the driver.
 FEW_PARTITIONS = 32
 #: Smaller gains, as a share of the node's own sum, are rounding errors.
@@ -55,8 +57,9 @@ class Layout(NamedTuple):
     indicators: list[int]
 
     @property
-    def n_bins(self) -> int:
-        return max((len(x) + 1 for x in self.thresholds), default=0)
+    def starts(self) -> np.ndarray:
+        """Where the bins of each number begin, one number after the other, and where the last ones end."""
+        return np.cumsum([0, *(len(x) + 1 for x in self.thresholds)])
 
 
 class Node(NamedTuple):
@@ -124,7 +127,7 @@ def advanced(block: Block, trees: list[tuple[Tree, float]]) -> Block:
 def sums(block: Block, tree: Tree, nodes: list[int], layout: Layout) -> np.ndarray:
     """Rows, weight and weighted target of each of the ``nodes``: for each bin of each number, for each
     indicator where it is set, and in all."""
-    n_bins, n_ones, n = layout.n_bins, len(layout.indicators), len(nodes)
+    starts, n_ones, n = layout.starts.tolist(), len(layout.indicators), len(nodes)
     bins, ones, weight, target = block.bins, block.ones, block.weight, block.target
     if nodes == [0]:
         place = np.zeros(len(weight), np.int64)
@@ -137,28 +140,28 @@ def sums(block: Block, tree: Tree, nodes: list[int], layout: Layout) -> np.ndarr
         place, weight, target = place[rows], weight[rows], target[rows]
         bins, ones = [x[rows] for x in bins], [x[rows] for x in ones]
     pushed = weight * target
-    out = np.zeros((3, n, len(bins) * n_bins + n_ones + 1))
+    out = np.zeros((3, n, starts[-1] + n_ones + 1))
 
     def add(start: int, end: int, key: np.ndarray, width: int) -> None:
         for k, values in enumerate((None, weight, pushed)):
             out[k, :, start:end] += np.bincount(key, values, n * width).reshape(n, width)[:, :end - start]
 
-    first = place * n_bins
-    for i, codes in enumerate(bins):
-        add(i * n_bins, (i + 1) * n_bins, first + codes, n_bins)
+    for start, end, codes in zip(starts, starts[1:], bins, strict=False):
+        add(start, end, place * (end - start) + codes, end - start)
     first = place * (n_ones + 1)
     for codes in ones:
-        add(len(bins) * n_bins, len(bins) * n_bins + n_ones, first + codes, n_ones + 1)
+        add(starts[-1], starts[-1] + n_ones, first + codes, n_ones + 1)
     add(out.shape[2] - 1, out.shape[2], place, 1)
     return out
 
 
 def best_split(found: np.ndarray, layout: Layout, least_rows: float) -> Node:
     """The node with these sums, split where the squared error falls most, or a leaf."""
-    n_numbers, n_bins = len(layout.numbers), layout.n_bins
+    starts = layout.starts
     count, weight, total = found[:, -1]
-    below = found[:, :n_numbers * n_bins].reshape(3, n_numbers, n_bins).cumsum(axis=2).reshape(3, -1)
-    part = np.concatenate([below, found[:, n_numbers * n_bins:-1]], axis=1)
+    part = found[:, :-1].copy()
+    for start, end in zip(starts, starts[1:], strict=False):
+        part[:, start:end] = found[:, start:end].cumsum(axis=1)
     rest = found[:, -1:] - part
     allowed = (part[0] >= max(least_rows, 1)) & (rest[0] >= max(least_rows, 1))
     leaf = Node(int(count), weight, total)
@@ -170,11 +173,12 @@ def best_split(found: np.ndarray, layout: Layout, least_rows: float) -> Node:
     best = int((gains >= gains.max() - LEAST_GAIN * abs(gains.max())).argmax())
     if gains[best] <= LEAST_GAIN * total ** 2 / weight:
         return leaf
-    if best < n_numbers * n_bins:
-        column, cut = divmod(best, n_bins)
+    if best < starts[-1]:
+        column = int(np.searchsorted(starts, best, "right")) - 1
+        cut = best - int(starts[column])
     else:
         # the value with the lower mean goes left
-        column, cut = best - n_numbers * n_bins + n_numbers, int(part[2, best] / part[1, best] < rest[2, best] / rest[1, best])
+        column, cut = best - int(starts[-1]) + len(layout.numbers), int(part[2, best] / part[1, best] < rest[2, best] / rest[1, best])
     return leaf._replace(gain=gains[best] / weight, column=column, cut=cut)
 
 
@@ -203,12 +207,12 @@ def grown_tree(blocks: RDD, layout: Layout, depth: int, least_rows: int) -> Tree
 
 def children(found: np.ndarray, node: Node, layout: Layout) -> tuple[Node, Node]:
     """Both parts of a split node, as leaves."""
-    n_numbers, n_bins = len(layout.numbers), layout.n_bins
+    starts, n_numbers = layout.starts, len(layout.numbers)
     if node.column < n_numbers:
-        start = node.column * n_bins
+        start = starts[node.column]
         left = found[:, start:start + node.cut + 1].sum(axis=1)
     else:
-        left = found[:, n_numbers * n_bins + node.column - n_numbers]
+        left = found[:, starts[-1] + node.column - n_numbers]
         left = left if node.cut else found[:, -1] - left
     right = found[:, -1] - left
     return Node(int(left[0]), *left[1:]), Node(int(right[0]), *right[1:])
@@ -236,20 +240,34 @@ def saved_nodes(tree: Tree, layout: Layout) -> list[tuple]:
     return found
 
 
+def slots_of(vectors: pa.StructArray, width: int) -> np.ndarray:
+    """The slots of each vector.  Sparse vectors name those that are set, dense ones have them all."""
+    values, sparse = vectors.field("values"), vectors.field("type").to_numpy() == 0
+    lengths = values.value_lengths().to_numpy()
+    row = np.repeat(np.arange(len(vectors)), lengths)
+    slot = np.arange(len(row)) - np.repeat(lengths.cumsum() - lengths, lengths)
+    slot[sparse[row]] = vectors.field("indices").flatten().to_numpy()
+    slots = np.zeros((len(vectors), width))
+    slots[row, slot] = values.flatten().to_numpy()
+    return slots
+
+
 def blocks_of(rows: DataFrame, layout: Layout) -> RDD:
     """The rows (label, weight, features) as blocks, before the first tree, in no more partitions than
     there are cores: a task reads its blocks one by one, and every pass pays for starting its tasks."""
 
+    most_bins = max((len(x) + 1 for x in layout.thresholds), default=0)
+
     def block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         parts = []
         for batch in batches:
-            slots = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            slots = slots_of(batch["features"], len(layout.numbers) + len(layout.indicators))
             bins = [np.searchsorted(cuts, slots[:, i]) for i, cuts in zip(layout.numbers, layout.thresholds, strict=True)]
             row, slot = np.nonzero(slots[:, layout.indicators])
             place = np.arange(len(row)) - np.searchsorted(row, row)
             ones = np.full((place.max(initial=-1) + 1, batch.num_rows), len(layout.indicators))
             ones[place, row] = slot
-            parts.append((np.array(bins).reshape(-1, batch.num_rows).astype(np.min_scalar_type(layout.n_bins)),
+            parts.append((np.array(bins).reshape(-1, batch.num_rows).astype(np.min_scalar_type(most_bins)),
                           ones.astype(np.min_scalar_type(len(layout.indicators)))))
         most = max(len(ones) for _, ones in parts)
         ones = [np.pad(x, ((0, most - len(x)), (0, 0)), constant_values=len(layout.indicators)) for _, x in parts]
@@ -269,8 +287,7 @@ def blocks_of(rows: DataFrame, layout: Layout) -> RDD:
         if held:
             yield block(held)
 
-    slots = rows.select("label", "weight", vector_to_array("features").alias("features"))
-    packed = slots.mapInArrow(blocks, "block binary").rdd.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    packed = rows.select("label", "weight", "features").mapInArrow(blocks, "block binary").rdd.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
     return packed.map(lambda row: pickle.loads(row.block))
 
 
@@ -288,18 +305,22 @@ class BoostedTrees(GBTClassifier):
         dealt = blocks_of(rows, layout).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         every = max(self.getCheckpointInterval(), 1)
         trees: list[tuple[Tree, float]] = []
-        before = blocks = dealt
+        kept, before, n_kept = dealt, dealt, 0  # blocks after the first n_kept trees, and the ones that they came from
         try:
             for i in range(self.getMaxIter()):
-                tree = grown_tree(blocks, layout, self.getMaxDepth(), self.getMinInstancesPerNode())
-                trees.append((tree, self.getStepSize() if i else 1.0))
-                if before is not dealt:
+                new = trees[n_kept:]
+                blocks = kept.map(lambda block, new=new: advanced(block, new)) if new else kept
+                if len(new) == KEPT_EVERY:
+                    # now and then from the first blocks, so that no chain of steps gets long
+                    if i // KEPT_EVERY % every == 0:
+                        blocks = dealt.map(lambda block, new=trees[:]: advanced(block, new))
+                    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+                    before, kept, n_kept = kept, blocks, i
+                trees.append((grown_tree(blocks, layout, self.getMaxDepth(), self.getMinInstancesPerNode()), self.getStepSize() if i else 1.0))
+                if before is not dealt and before is not kept:
                     before.unpersist()
-                # now and then from the first blocks, so that no chain of steps gets long
-                start, new = (dealt, trees[:]) if len(trees) % every == 0 else (blocks, trees[-1:])
-                before, blocks = blocks, start.map(lambda block, new=new: advanced(block, new)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         finally:
-            for held in (dealt, before, blocks):
+            for held in (dealt, before, kept):
                 held.unpersist()
         return self._model(dataset.sparkSession, trees, layout)
 

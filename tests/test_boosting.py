@@ -1,13 +1,14 @@
 """The faster fit of boosted trees learns the trees of MLlib's own fit."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from cohortlift.columns import resolve_roles
-from cohortlift.ml.boosting import BoostedTrees, Layout, blocks_of, thresholds
+from cohortlift.ml.boosting import BoostedTrees, Block, Layout, blocks_of, slots_of, sums, thresholds
 from cohortlift.ml.model import ModelSettings, boosted_trees, fit_model
 
 SETTINGS = ModelSettings(num_trees=12, learning_rate=0.1, checkpoint_interval=5)
@@ -57,6 +58,22 @@ def test_many_values_are_parted_evenly():
     assert thresholds(values, np.ones(1_000), 3).tolist() == [249.5, 499.5, 749.5]
 
 
+def test_sums_take_no_room_for_bins_that_a_number_lacks():
+    layout = Layout([0, 1], [np.arange(254.0), np.array([0.5])], [2, 3])
+    block = Block(np.array([[0, 254, 7], [1, 0, 1]], np.uint8), np.array([[0, 2, 1]], np.uint8), np.array([1, -1, 1]), np.array([2.0, 1.0, 1.0]),
+                  np.zeros(3), np.array([1.0, -1.0, 0.5]))
+    found = sums(block, {}, [0], layout)
+    assert found.shape == (3, 1, 255 + 2 + 2 + 1)
+    assert found[:, 0, 255:].tolist() == [[1, 2, 1, 1, 3], [1, 3, 2, 1, 4], [-1, 2.5, 2, 0.5, 1.5]]
+
+
+def test_sparse_and_dense_vectors_give_the_same_slots():
+    kept = [{"type": 0, "size": 4, "indices": [1, 3], "values": [5.0, 1.0]}, {"type": 1, "size": None, "indices": None, "values": [0.0, 5.0, 0.0, 1.0]},
+            {"type": 0, "size": 4, "indices": [], "values": []}]
+    vectors = pa.array(kept, pa.struct({"type": pa.int8(), "size": pa.int32(), "indices": pa.list_(pa.int32()), "values": pa.list_(pa.float64())}))
+    assert slots_of(vectors, 4).tolist() == [[0, 5, 0, 1], [0, 5, 0, 1], [0, 0, 0, 0]]
+
+
 def test_other_labels_are_an_error(rows):
     with pytest.raises(ValueError, match="label"):
         fit_model(rows.withColumn("future_recharged", F.col("visits")), resolve_roles(rows.schema), settings=SETTINGS)
